@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,10 +20,16 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder configured for this session.
+
+    A single-machine session (``local`` master) without one gets a fresh
+    temporary folder, since there every task sees the local disk.  A cluster
+    session must name a shared folder: a machine-local one would lose data
+    with the executor that wrote it.
+    """
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="basketlab-"))
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set: point it at a folder every executor can reach"
@@ -36,10 +43,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     Meant for tests and single-machine runs; on a cluster the folder comes
     from the cluster's configuration.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = fallback
-        spark.conf.set(CHECKPOINT_DIR_CONF, path)
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir() or fallback
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return str(path).rstrip("/")
