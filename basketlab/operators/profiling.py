@@ -199,26 +199,31 @@ def _outside(col: str, lo: float | None, hi: float | None) -> Column:
 
 
 def outlier_summary(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Fences and counts: ``q1, q3, lower_fence, upper_fence, outliers, inliers, total``."""
-    fences = tukey_fences(df, cols, k)
-    limits = _fence_literals(fences)
+    """Fences and counts: ``q1, q3, lower_fence, upper_fence, outliers, inliers, total``.
+
+    The quartiles are computed once and read back as a few numbers; the
+    counting pass then filters with them as literals.
+    """
+    fences = {r["column_name"]: r for r in tukey_fences(df, cols, k).collect()}
     aggs = [F.count(F.lit(1)).alias("total")]
     for c in cols:
-        lo, hi = limits.get(c, (None, None))
+        f = fences.get(c)
+        lo, hi = (f["lower_fence"], f["upper_fence"]) if f else (None, None)
         aggs.append(F.count_if(_outside(c, lo, hi)).alias(f"outliers__{c}"))
-    counts = _long_form(df.agg(*aggs).withColumns({f"total__{c}": F.col("total") for c in cols}), cols,
-                        {"outliers": "long", "total": "long"})
-    out = counts.join(fences, on="column_name", how="left")
-    return out.select(
-        "column_name",
-        F.col("q1").cast("double").alias("q1"),
-        F.col("q3").cast("double").alias("q3"),
-        "lower_fence",
-        "upper_fence",
-        "outliers",
-        (F.col("total") - F.col("outliers")).alias("inliers"),
-        "total",
-    )
+    structs = []
+    for c in cols:
+        f = fences.get(c)
+        values = [F.lit(f[n] if f else None).cast("double").alias(n) for n in ("q1", "q3", "lower_fence", "upper_fence")]
+        structs.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                *values,
+                F.col(f"outliers__{c}").alias("outliers"),
+                (F.col("total") - F.col(f"outliers__{c}")).alias("inliers"),
+                F.col("total").alias("total"),
+            )
+        )
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
 def outlier_rows(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
@@ -332,26 +337,39 @@ def skewness_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair: ``(feature_a, feature_b, corr)``.
 
-    Built from sample covariance and variances over the rows where both
-    values are present, with ``try_divide`` so a constant column yields NULL
-    instead of a division error.  One scan for all pairs.
+    Two passes: the column means, then for each pair the count and the sums
+    of centred values, squares and products over rows where both values are
+    present.  Centring keeps the sums well conditioned; plain ``sum``
+    aggregates keep the pass inside generated code.  A constant column gives
+    NULL instead of a division error.
     """
-    aggs = []
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    centred = {c: F.col(c).cast("double") - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for a, b in pairs:
-        xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        both = xa.isNotNull() & xb.isNotNull()
-        ya, yb = F.when(both, xa), F.when(both, xb)
-        cov = F.covar_samp(ya, yb)
-        denom = F.sqrt(F.var_samp(ya) * F.var_samp(yb))
-        aggs.append(F.try_divide(cov, denom).alias(f"corr__{a}__{b}"))
+    aggs = []
+    for j, (a, b) in enumerate(pairs):
+        both = centred[a].isNotNull() & centred[b].isNotNull()
+        xa, xb = F.when(both, centred[a]), F.when(both, centred[b])
+        aggs += [
+            F.count(xa).cast("double").alias(f"n{j}"),
+            F.sum(xa).alias(f"sa{j}"),
+            F.sum(xb).alias(f"sb{j}"),
+            F.sum(xa * xa).alias(f"saa{j}"),
+            F.sum(xb * xb).alias(f"sbb{j}"),
+            F.sum(xa * xb).alias(f"sab{j}"),
+        ]
     row = df.agg(*aggs)
     structs = []
-    for a, b in pairs:
-        v = F.col(f"corr__{a}__{b}")
-        v = F.when(~F.isnan(v), v)
+    for j, (a, b) in enumerate(pairs):
+        n, sa, sb = F.col(f"n{j}"), F.col(f"sa{j}"), F.col(f"sb{j}")
+        var_a = n * F.col(f"saa{j}") - sa * sa
+        var_b = n * F.col(f"sbb{j}") - sb * sb
+        cov = n * F.col(f"sab{j}") - sa * sb
+        scale = F.greatest(F.abs(n * F.col(f"saa{j}")), F.abs(n * F.col(f"sbb{j}")))
+        tiny = F.lit(1e-12) * scale
+        v = F.when((var_a > tiny) & (var_b > tiny), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
         if a == b:
-            v = F.when(v.isNotNull(), F.lit(1.0))
+            v = F.when(var_a > tiny, F.lit(1.0))
         structs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), v.alias("corr")))
         if a != b:
             structs.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), v.alias("corr")))
