@@ -8,7 +8,6 @@ the executors.  Itemsets are returned sorted so that they compare as sets.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +22,13 @@ def baskets(df: DataFrame, key: str = "order_id", item: str = "product_name", ou
 def fit_fp_growth(
     basket_df: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
 ) -> FPGrowthModel:
-    """Fit FP-growth; an itemset is frequent in at least ``ceil(min_support * N)`` baskets."""
-    fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=min_confidence)
+    """Fit FP-growth; an itemset is frequent in at least ``ceil(min_support * N)`` baskets.
+
+    The conditional trees are spread over ``spark.sql.shuffle.partitions``
+    partitions, so the mining parallelism follows the cluster's setting.
+    """
+    partitions = int(basket_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions)
     return fp.fit(basket_df)
 
 
@@ -42,8 +46,7 @@ def association_rules(
     ``confidence = freq(X + y) / freq(X)``, ``lift = confidence / (freq(y) / N)``
     and ``support = freq(X + y) / N``; X is returned sorted.
     """
-    persisted = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_fp_growth(persisted, min_support, min_confidence, items)
+    model = fit_fp_growth(basket_df, min_support, min_confidence, items)
     rules = model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),

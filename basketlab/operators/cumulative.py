@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlab.operators.joins import join_small
+from basketlab.operators.joins import join_bounded
 
 RANGE = "_range"
 
@@ -43,6 +43,8 @@ def prefix_sums(
     ranges: int | None = None,
     descending: bool = False,
     prefix: str = "cum_",
+    cuts: Sequence[float] | None = None,
+    max_groups: int = 1,
 ) -> DataFrame:
     """Add ``<prefix><c>``: the sum of ``c`` over rows at or before each row.
 
@@ -50,12 +52,17 @@ def prefix_sums(
     within each group of ``group_cols``.  The first order column must be
     numeric; rows should be unique in ``group_cols + order_cols`` (ties are
     summed in an arbitrary but consistent order).
+
+    ``cuts`` gives the range boundaries when the key's distribution is known
+    (a uniform draw needs no pass to find them); otherwise they come from an
+    approximate-quantile pass.  ``max_groups`` bounds the number of groups,
+    which bounds the broadcast table of range offsets.
     """
     spark = df.sparkSession
     n_ranges = ranges or _default_ranges(spark)
     first = order_cols[0]
-    cuts = range_boundaries(df, first, n_ranges)
-    splits = [float("-inf")] + cuts + [float("inf")]
+    found = sorted(set(cuts)) if cuts is not None else range_boundaries(df, first, n_ranges)
+    splits = [float("-inf")] + list(found) + [float("inf")]
     keyed = df.withColumn("_order_key", F.col(first).cast("double"))
     ranged = Bucketizer(splits=splits, inputCol="_order_key", outputCol=RANGE, handleInvalid="keep").transform(keyed)
     if descending:
@@ -67,7 +74,7 @@ def prefix_sums(
     offsets = totals.select(
         *groups, RANGE, *[F.coalesce(F.sum(f"_total_{c}").over(before), F.lit(0)).alias(f"_offset_{c}") for c in sum_cols]
     )
-    with_offsets = join_small(ranged, offsets, on=[*groups, RANGE])
+    with_offsets = join_bounded(ranged, offsets, on=[*groups, RANGE], max_rows=max_groups * (len(splits) + 1))
 
     direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
     within = (

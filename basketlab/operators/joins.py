@@ -1,4 +1,15 @@
-"""Joins with a small side whose size is checked before it is broadcast."""
+"""Joins with a small side.
+
+The broadcast decision is left to Spark's measured sizes: a file scan is
+broadcast when its statistics are under ``spark.sql.autoBroadcastJoinThreshold``,
+and with adaptive execution a shuffled aggregate (a class table, a catalogue
+after filtering) is broadcast at run time when its materialised size is
+under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.  Beyond those sizes
+Spark falls back to a shuffle join, so a side that outgrows expectations
+still joins correctly.  Sides whose size is bounded by construction (a row
+per range of a fixed range count) are broadcast explicitly with
+:func:`join_bounded`.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +18,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side, in rows, that is shipped to every executor.
-BROADCAST_MAX_ROWS = 100_000
+# Most rows a side may have to be broadcast without measuring it.
+BOUNDED_MAX_ROWS = 1_000_000
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a side expected to be small; Spark broadcasts it if its measured size allows."""
+    return big.join(small, on=on, how=how)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+def join_bounded(
+    big: DataFrame, small: DataFrame, on: str | Sequence[str], max_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
+    """Join with a side known to have at most ``max_rows`` rows, broadcast.
 
-    The size is checked with a bounded read of ``small``; beyond the bound the
-    join is left to Spark's shuffle join, so a catalogue that outgrows the
-    limit still joins correctly.
+    ``max_rows`` is the caller's bound by construction; above
+    :data:`BOUNDED_MAX_ROWS` the side is joined by shuffle instead.
     """
-    side = F.broadcast(small) if is_small(small, max_rows) else small
+    side = F.broadcast(small) if max_rows <= BOUNDED_MAX_ROWS else small
     return big.join(side, on=on, how=how)

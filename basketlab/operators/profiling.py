@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlab.operators.cumulative import prefix_sums
-from basketlab.operators.joins import join_small
+from basketlab.operators.joins import join_bounded
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -144,9 +144,9 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
     long = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull() & ~F.isnan("value"))
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    cum = prefix_sums(counts, ["value"], ["count"], group_cols=["column_name"], prefix="cum_")
+    cum = prefix_sums(counts, ["value"], ["count"], group_cols=["column_name"], prefix="cum_", max_groups=len(cols))
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("n"))
-    return join_small(cum.withColumnRenamed("cum_count", "cum"), totals, on="column_name")
+    return join_bounded(cum.withColumnRenamed("cum_count", "cum"), totals, on="column_name", max_rows=len(cols))
 
 
 def exact_quantiles(counts: DataFrame, probs: Sequence[float], interpolate: bool) -> DataFrame:
@@ -337,39 +337,61 @@ def skewness_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair: ``(feature_a, feature_b, corr)``.
 
-    Two passes: the column means, then for each pair the count and the sums
-    of centred values, squares and products over rows where both values are
-    present.  Centring keeps the sums well conditioned; plain ``sum``
-    aggregates keep the pass inside generated code.  A constant column gives
-    NULL instead of a division error.
+    Two passes: the column means and missing counts, then sums of centred
+    values and products.  Without missing values one count, the column sums
+    and the pair products suffice; with them, every pair is summed over the
+    rows where both values are present.  Centring keeps the sums well
+    conditioned, and plain ``sum`` aggregates keep the pass in generated code.
+    A constant column gives NULL instead of a division error.
     """
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    centred = {c: F.col(c).cast("double") - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
+    first = df.agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"mean__{c}") for c in cols],
+        *[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(f"missing__{c}") for c in cols],
+    ).first()
+    complete = all(first[f"missing__{c}"] == 0 for c in cols)
+    centred = {
+        c: F.col(c).cast("double") - F.lit(first[f"mean__{c}"] if first[f"mean__{c}"] is not None else 0.0)
+        for c in cols
+    }
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
-    for j, (a, b) in enumerate(pairs):
-        both = centred[a].isNotNull() & centred[b].isNotNull()
-        xa, xb = F.when(both, centred[a]), F.when(both, centred[b])
-        aggs += [
-            F.count(xa).cast("double").alias(f"n{j}"),
-            F.sum(xa).alias(f"sa{j}"),
-            F.sum(xb).alias(f"sb{j}"),
-            F.sum(xa * xa).alias(f"saa{j}"),
-            F.sum(xb * xb).alias(f"sbb{j}"),
-            F.sum(xa * xb).alias(f"sab{j}"),
-        ]
+    if complete:
+        aggs.append(F.count(F.lit(1)).cast("double").alias("n"))
+        aggs += [F.sum(centred[c]).alias(f"s__{c}") for c in cols]
+        aggs += [F.sum(centred[a] * centred[b]).alias(f"p{j}") for j, (a, b) in enumerate(pairs)]
+        index = {pair: j for j, pair in enumerate(pairs)}
+
+        def moments(j: int, a: str, b: str):
+            return (F.col("n"), F.col(f"s__{a}"), F.col(f"s__{b}"), F.col(f"p{index[(a, a)]}"),
+                    F.col(f"p{index[(b, b)]}"), F.col(f"p{j}"))
+    else:
+        for j, (a, b) in enumerate(pairs):
+            both = centred[a].isNotNull() & centred[b].isNotNull() & ~F.isnan(centred[a]) & ~F.isnan(centred[b])
+            xa, xb = F.when(both, centred[a]), F.when(both, centred[b])
+            aggs += [
+                F.count(xa).cast("double").alias(f"n{j}"),
+                F.sum(xa).alias(f"sa{j}"),
+                F.sum(xb).alias(f"sb{j}"),
+                F.sum(xa * xa).alias(f"saa{j}"),
+                F.sum(xb * xb).alias(f"sbb{j}"),
+                F.sum(xa * xb).alias(f"sab{j}"),
+            ]
+
+        def moments(j: int, a: str, b: str):
+            return tuple(F.col(f"{m}{j}") for m in ("n", "sa", "sb", "saa", "sbb", "sab"))
     row = df.agg(*aggs)
     structs = []
     for j, (a, b) in enumerate(pairs):
-        n, sa, sb = F.col(f"n{j}"), F.col(f"sa{j}"), F.col(f"sb{j}")
-        var_a = n * F.col(f"saa{j}") - sa * sa
-        var_b = n * F.col(f"sbb{j}") - sb * sb
-        cov = n * F.col(f"sab{j}") - sa * sb
-        scale = F.greatest(F.abs(n * F.col(f"saa{j}")), F.abs(n * F.col(f"sbb{j}")))
-        tiny = F.lit(1e-12) * scale
-        v = F.when((var_a > tiny) & (var_b > tiny), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
+        n, sa, sb, saa, sbb, sab = moments(j, a, b)
+        var_a = n * saa - sa * sa
+        var_b = n * sbb - sb * sb
+        cov = n * sab - sa * sb
+        tiny_a = F.lit(1e-12) * F.abs(n * saa)
+        tiny_b = F.lit(1e-12) * F.abs(n * sbb)
+        ok = (var_a > tiny_a) & (var_b > tiny_b)
+        v = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
         if a == b:
-            v = F.when(var_a > tiny, F.lit(1.0))
+            v = F.when(var_a > tiny_a, F.lit(1.0))
         structs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), v.alias("corr")))
         if a != b:
             structs.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), v.alias("corr")))

@@ -160,3 +160,17 @@ def customer_reorder_profile(clean: DataFrame) -> DataFrame:
         .withColumn("reorder_rate", F.col("num_reordered") / F.col("num_lines"))
         .select("user_id", "num_lines", "num_orders", "num_products", "num_reordered", "reorder_rate", "last_order_number")
     )
+
+
+def reorder_rate_by_two(df: DataFrame, first: str, second: str, label: str = "reordered") -> DataFrame:
+    """Reorder counts and rate per pair of groups, e.g. department and hour."""
+    return (
+        df.groupBy(first, second)
+        .agg(F.count(F.lit(1)).alias("num_orders"), F.sum(label).cast("long").alias("num_reordered"))
+        .withColumn("reorder_rate", F.col("num_reordered") / F.col("num_orders"))
+    )
+
+
+def basket_size_distribution(basket_df: DataFrame, items: str = "products") -> DataFrame:
+    """``(basket_size, orders)``: how many orders have each number of distinct items."""
+    return basket_df.groupBy(F.size(items).alias("basket_size")).agg(F.count(F.lit(1)).alias("orders"))

@@ -243,3 +243,34 @@ SELECT department,
        product_name, count(*) AS count
 FROM order_lines GROUP BY department, product_name QUALIFY rank <= 10
 """
+
+
+# ---------------------------------------------------------------- campaign timing and basket sizes
+
+
+def reorder_rate_by_department_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder share of clean lines per department and hour of day, to time
+    department-specific reorder campaigns."""
+    return R.reorder_rate_by_two(clean(spark, data_dir), "department", "order_hour_of_day")
+
+
+REORDER_RATE_BY_DEPARTMENT_AND_HOUR_SQL = with_stages("""
+SELECT department, order_hour_of_day, count(*) AS num_orders, CAST(sum(reordered) AS BIGINT) AS num_reordered,
+       CAST(sum(reordered) AS DOUBLE) / count(*) AS reorder_rate
+FROM clean GROUP BY department, order_hour_of_day
+""")
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per basket size (distinct product names on the order's clean lines),
+    the input to choosing basket-mining support thresholds."""
+    from basketlab.operators.baskets import baskets
+
+    return R.basket_size_distribution(baskets(clean(spark, data_dir).select("order_id", "product_name")))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_stages("""
+SELECT CAST(n AS INTEGER) AS basket_size, count(*) AS orders
+FROM (SELECT order_id, count(DISTINCT product_name) AS n FROM clean GROUP BY order_id HAVING count(product_name) > 0)
+GROUP BY n
+""")

@@ -27,6 +27,8 @@ CASES = [
     (P.department_product_counts, P.DEPARTMENT_PRODUCT_COUNTS_SQL),
     (P.department_top_products_global, P.DEPARTMENT_TOP_PRODUCTS_GLOBAL_SQL),
     (P.department_top_products_each, P.DEPARTMENT_TOP_PRODUCTS_EACH_SQL),
+    (P.reorder_rate_by_department_and_hour, P.REORDER_RATE_BY_DEPARTMENT_AND_HOUR_SQL),
+    (P.basket_size_distribution, P.BASKET_SIZE_DISTRIBUTION_SQL),
 ]
 
 
