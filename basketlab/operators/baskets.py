@@ -8,6 +8,7 @@ the executors.  Itemsets are returned sorted so that they compare as sets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ def fit_fp_growth(
 ) -> FPGrowthModel:
     """Fit FP-growth; an itemset is frequent in at least ``ceil(min_support * N)`` baskets.
 
-    The conditional trees are spread over ``spark.sql.shuffle.partitions``
-    partitions, so the mining parallelism follows the cluster's setting.
+    The conditional trees are spread over one item group per core of the
+    cluster (``defaultParallelism``): each basket is copied to every group
+    holding one of its items, so more groups than cores only adds copies.
     """
-    partitions = int(basket_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, basket_df.sparkSession.sparkContext.defaultParallelism)
     fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions)
     return fp.fit(basket_df)
 
@@ -38,20 +40,45 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.001, items: s
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 
 
-def association_rules(
-    basket_df: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
-) -> DataFrame:
-    """Rules X -> y with one consequent item.
+def rules_of(model: FPGrowthModel) -> DataFrame:
+    """Rules X -> y of a fitted model with one consequent item.
 
     ``confidence = freq(X + y) / freq(X)``, ``lift = confidence / (freq(y) / N)``
     and ``support = freq(X + y) / N``; X is returned sorted.
     """
-    model = fit_fp_growth(basket_df, min_support, min_confidence, items)
-    rules = model.associationRules.select(
+    return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),
         "confidence",
         "lift",
         "support",
     )
-    return rules
+
+
+def association_rules(
+    basket_df: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
+) -> DataFrame:
+    """Association rules of ``basket_df`` (lazy; see :func:`write_association_rules`)."""
+    return rules_of(fit_fp_growth(basket_df, min_support, min_confidence, items))
+
+
+def write_association_rules(
+    basket_df: DataFrame, path: str, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
+) -> DataFrame:
+    """Mine the rules once and write them to ``path``; returns the written table.
+
+    Rule generation reads the frequent itemsets twice and the mining reads
+    the baskets after fitting, so both are kept (memory, then disk) until the
+    rules are written, then released.
+    """
+    baskets_kept = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_fp_growth(baskets_kept, min_support, min_confidence, items)
+        itemsets = model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rules_of(model).write.mode("errorifexists").parquet(path)
+        finally:
+            itemsets.unpersist()
+    finally:
+        baskets_kept.unpersist()
+    return basket_df.sparkSession.read.parquet(path)

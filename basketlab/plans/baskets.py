@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators import baskets as B
 from basketlab.plans.common import clean, with_stages
+from basketlab.workspace import run_dir
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,10 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 def order_basket_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.001, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Association rules between product groups bought in the same order."""
-    return B.association_rules(_baskets(spark, data_dir), min_support, min_confidence)
+    """Association rules between product groups bought in the same order,
+    mined once and written under the run folder."""
+    path = f"{run_dir(spark, 'order_basket_rules')}/rules"
+    return B.write_association_rules(_baskets(spark, data_dir), path, min_support, min_confidence)
 
 
 def _itemsets_sql(max_size: int, min_support: float = 0.001) -> str:
