@@ -88,3 +88,11 @@ def test_roc_is_monotone_and_ends_at_one(spark, sf001):
     assert [p.point for p in pts] == list(range(len(pts)))
     assert all(a.fpr <= b.fpr and a.tpr <= b.tpr for a, b in zip(pts, pts[1:]))
     assert (pts[-1].fpr, pts[-1].tpr) == (1.0, 1.0)
+
+
+ODD_CASES = [c for c in CASES if c[0] not in (PB.frequent_itemsets, PB.order_basket_rules)]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert assert_matches(job(spark, odd_dir), sql, odd_dir) > 0

@@ -31,3 +31,8 @@ def test_row_normalisation_matches_mllib(spark):
     theirs = [tuple(r[0]) for r in fitted.select(vector_to_array("normalized_features")).collect()]
     assert ours == [pytest.approx(t) for t in theirs]
     assert ours[0] == pytest.approx((0.6, 0.8)) and ours[1] == (0.0, 0.0)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_feature_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert assert_matches(job(spark, odd_dir), sql, odd_dir) > 0
