@@ -1,14 +1,14 @@
-"""Joins with a small side.
-
-The broadcast decision is left to Spark's measured sizes: a file scan is
-broadcast when its statistics are under ``spark.sql.autoBroadcastJoinThreshold``,
-and with adaptive execution a shuffled aggregate (a class table, a catalogue
-after filtering) is broadcast at run time when its materialised size is
-under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.  Beyond those sizes
-Spark falls back to a shuffle join, so a side that outgrows expectations
-still joins correctly.  Sides whose size is bounded by construction (a row
-per range of a fixed range count) are broadcast explicitly with
-:func:`join_bounded`.
+"""Joins with a small side, broadcast only behind a proven size bound.
+
+* :func:`join_bounded` -- the side's row count is bounded by construction
+  (a row per range of a fixed range count, one per time slot).
+* :func:`join_checked` -- the side is cheap to count (a catalogue scan); it
+  is counted, up to the bound, before it is broadcast.
+
+Beyond the bound both fall back to Spark's shuffle join, where adaptive
+execution splits skewed keys, so a side that outgrows expectations still
+joins correctly.  Other joins of aggregates are left to Spark, which
+broadcasts them at run time when their measured size is small.
 """
 
 from __future__ import annotations
@@ -22,11 +22,6 @@ from pyspark.sql import functions as F
 BOUNDED_MAX_ROWS = 1_000_000
 
 
-def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a side expected to be small; Spark broadcasts it if its measured size allows."""
-    return big.join(small, on=on, how=how)
-
-
 def join_bounded(
     big: DataFrame, small: DataFrame, on: str | Sequence[str], max_rows: int, how: str = "inner"
 ) -> DataFrame:
@@ -37,3 +32,16 @@ def join_bounded(
     """
     side = F.broadcast(small) if max_rows <= BOUNDED_MAX_ROWS else small
     return big.join(side, on=on, how=how)
+
+
+def join_checked(
+    big: DataFrame, small: DataFrame, on: str | Sequence[str], max_rows: int, how: str = "inner"
+) -> DataFrame:
+    """Join with a catalogue-like side, broadcast once a count proves it small.
+
+    Meant for small sides that are cheap to count (a scan of a catalogue):
+    the count reads at most ``max_rows + 1`` rows.  A larger side is joined by
+    shuffle, where adaptive execution splits skewed keys.
+    """
+    small_enough = small.limit(max_rows + 1).count() <= max_rows
+    return big.join(F.broadcast(small) if small_enough else small, on=on, how=how)
