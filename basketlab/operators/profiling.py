@@ -198,6 +198,19 @@ def _outside(col: str, lo: float | None, hi: float | None) -> Column:
     return (c < F.lit(lo)) | (c > F.lit(hi))
 
 
+def filter_outliers(df: DataFrame, col: str, k: float = 1.5, keep: str = "outliers") -> DataFrame:
+    """Rows strictly outside ``col``'s Tukey fences (``keep="outliers"``), or the
+    inclusive complement (``keep="inliers"``)."""
+    lo, hi = _fence_literals(tukey_fences(df, [col], k)).get(col, (None, None))
+    outside = _outside(col, lo, hi)
+    return df.where(outside if keep == "outliers" else ~outside)
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def outlier_summary(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Fences and counts: ``q1, q3, lower_fence, upper_fence, outliers, inliers, total``.
 

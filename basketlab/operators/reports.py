@@ -30,6 +30,20 @@ def with_rank(df: DataFrame, order: Sequence[Column], k: int | None, name: str =
     return ordered.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order if given (arbitrary otherwise)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
+def sort_by_category(df: DataFrame, col: str, order: Sequence[str], position: str = "position") -> DataFrame:
+    """Sort by a given category order; unlisted values (NULL too) come last.
+
+    Adds ``position`` (1-based place in ``order``, NULL when unlisted).
+    """
+    pos = F.nullif(F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col)), F.lit(0))
+    return df.withColumn(position, pos.cast("int")).orderBy(F.col(position).asc_nulls_last(), F.col(col))
+
+
 def line_counts(df: DataFrame, by: str | Sequence[str]) -> DataFrame:
     """Lines per group: ``(by..., count)``; NULL is a group."""
     keys = [by] if isinstance(by, str) else list(by)

@@ -49,6 +49,38 @@ ENRICHED_COLUMNS = [c for c in SOURCE_COLUMNS if c != "user_id"] + [
 ]
 
 
+def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep the named columns (pruned at the scan)."""
+    return df.select(*cols)
+
+
+def drop_columns(df: DataFrame, cols: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Remove the named columns; the customer by default."""
+    return df.drop(*cols)
+
+
+def impute_sentinel(df: DataFrame, col: str, value: int | float = -1) -> DataFrame:
+    """Replace NULL (and NaN in floating columns) by an out-of-domain constant."""
+    c = F.col(col)
+    missing = c.isNull() | F.isnan(c) if dict(df.dtypes)[col] in ("double", "float") else c.isNull()
+    return df.withColumn(col, F.when(missing, F.lit(value)).otherwise(c))
+
+
+def cast_column(df: DataFrame, col: str, dtype: str) -> DataFrame:
+    """Cast a column; values that do not fit become NULL rather than failing."""
+    return df.withColumn(col, F.col(col).try_cast(dtype))
+
+
+def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows equal to ``value``, to audit sentinel and placeholder markers."""
+    return df.where(F.col(col) == F.lit(value))
+
+
+def drop_nulls(df: DataFrame, subset: Sequence[str] = ("department",)) -> DataFrame:
+    """Remove rows with NULL (or NaN) in any listed column."""
+    return df.dropna(subset=list(subset))
+
+
 def drop_placeholder(df: DataFrame, col: str = "department") -> DataFrame:
     """Remove lines whose ``col`` is NULL or the placeholder 'missing'."""
     return df.where(is_clean_line(col))

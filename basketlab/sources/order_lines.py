@@ -75,7 +75,41 @@ def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     sets aside lines whose required fields cannot be read.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in ORDER_LINES_SCHEMA.fields])
-    return spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(text_schema).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)
+
+
+# Landing times in CSV exports: ISO 8601 with microseconds and offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# Names are kept exactly as exported: leading and trailing spaces are data.
+CSV_OPTIONS = {
+    "header": True,
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A CSV export with a header: typed by ``schema`` if given, else by inference.
+
+    Inference costs an extra pass over the file; production loads pass the
+    declared schema (:data:`ORDER_LINES_SCHEMA`).
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header, landing times to the microsecond."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
+    """Register ``df`` as the temporary view ``name``; run ``query`` over it if given."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query) if query is not None else df.sparkSession.table(name)
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
