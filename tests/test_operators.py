@@ -99,3 +99,11 @@ def test_csv_round_trip_keeps_the_table(spark, sf0001, scratch_dir):
     write_csv(lines, path)
     back = csv_scan(spark, path, ORDER_LINES_SCHEMA)
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def test_command_line_lists_every_job():
+    from basketlab.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert "top_reordered_products" in jobs and "streaming_rule_violations" in jobs
+    assert "holdout_scores" not in jobs
