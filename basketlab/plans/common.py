@@ -1,7 +1,7 @@
 """Stage loaders for the jobs, and the SQL text of the stages.
 
 The SQL constants state each stage in plain SQL over the ``order_lines`` and
-``products`` tables; the reference SQL of every job starts from them.
+``products`` tables; the result SQL of every job starts from them.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Profiling jobs over the raw, clean and enriched lines, with reference SQL."""
+"""Profiling jobs over the raw, clean and enriched lines, with SQL that states the results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Report jobs over the order lines, each with its reference SQL.
+"""Report jobs over the order lines, each with the SQL that states its result.
 
 Each job takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``order_lines.parquet``, and returns a DataFrame.  The ``*_SQL`` constants

@@ -48,6 +48,10 @@ class KeyedTable:
     """A current table of order lines, merged batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str, num_buckets: int, schema=ORDER_LINES_SCHEMA):
+        from basketlab.streaming.sinks import path_exists
+
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} exists: a keyed table starts in a new folder")
         self.spark = spark
         self.path = path.rstrip("/")
         self.num_buckets = num_buckets

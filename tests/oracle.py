@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB run of the job's reference SQL."""
+"""Compare a Spark result with a DuckDB run of the SQL that states the job's result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Baskets, evaluation and chi-square jobs against reference SQL and MLlib."""
+"""Baskets, evaluation and chi-square jobs against SQL that states their results and MLlib."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feature jobs against their reference SQL and MLlib's Normalizer."""
+"""Feature jobs against the SQL that states their result and MLlib's Normalizer."""
 
 from __future__ import annotations
 

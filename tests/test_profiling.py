@@ -1,4 +1,4 @@
-"""Profiling jobs against their reference SQL, plus sketch and plan checks."""
+"""Profiling jobs against the SQL that states their result, plus sketch and plan checks."""
 
 from __future__ import annotations
 

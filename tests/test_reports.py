@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL, on a scale folder and odd rows."""
+"""Report jobs against the SQL that states their result, on a scale folder and odd rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Load, validation and stage jobs against their reference SQL."""
+"""Load, validation and stage jobs against the SQL that states their result."""
 
 from __future__ import annotations
 
