@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.sources.order_lines import ORDER_LINES_SCHEMA
+from basketlab.workspace import path_exists
 
 KEY = ["order_id", "add_to_cart_order"]
 BUCKET = "key_bucket"
@@ -48,8 +49,6 @@ class KeyedTable:
     """A current table of order lines, merged batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str, num_buckets: int, schema=ORDER_LINES_SCHEMA):
-        from basketlab.streaming.sinks import path_exists
-
         if path_exists(spark, path):
             raise FileExistsError(f"{path} exists: a keyed table starts in a new folder")
         self.spark = spark
