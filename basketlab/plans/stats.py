@@ -28,6 +28,8 @@ def _chi_square_sql() -> str:
     )
     # p-value: upper tail of the chi-square distribution, 1 - P(k/2, x/2), with the
     # regularised lower incomplete gamma P(a, z) = sum_n exp((a+n) ln z - z - lgamma(a+n+1)).
+    # The series sums to 1 within rounding for huge statistics, whose tail is below
+    # double precision; a remainder under 1e-12 is that rounding and reads as 0.
     return f"""
 , cells AS ({cells}),
 o AS (SELECT feature, v, y, count(*) AS n FROM cells GROUP BY ALL),
@@ -43,10 +45,12 @@ terms AS (
   SELECT feature, statistic, degrees_of_freedom, degrees_of_freedom / 2.0 AS a, statistic / 2.0 AS z, g.i AS i
   FROM stat, range(0, 400000) AS g(i)
   WHERE g.i <= statistic / 2.0 + 50 * sqrt(statistic / 2.0 + 1) + 100),
-pv AS (
+tail AS (
   SELECT feature, statistic, degrees_of_freedom,
-         greatest(0.0, 1.0 - sum(CASE WHEN z > 0 THEN exp((a + i) * ln(z) - z - lgamma(a + i + 1)) ELSE 0 END)) AS p_value
-  FROM terms GROUP BY ALL)
+         1.0 - sum(CASE WHEN z > 0 THEN exp((a + i) * ln(z) - z - lgamma(a + i + 1)) ELSE 0 END) AS q
+  FROM terms GROUP BY ALL),
+pv AS (
+  SELECT feature, statistic, degrees_of_freedom, CASE WHEN q < 1e-12 THEN 0.0 ELSE q END AS p_value FROM tail)
 """
 
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing order lines, with restart-safe sinks."""
