@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from basketlab.plans import baskets, evaluation, features, models, profiling, reports, sampling, stages, stats
 from basketlab.streaming import jobs as streaming_jobs
+from basketlab.workspace import size_shuffle_partitions
 
 MODULES = [stages, reports, profiling, sampling, baskets, features, evaluation, stats, models, streaming_jobs]
 
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job or missing data folder: {args.job}")
     spark = SparkSession.builder.appName(f"basketlab-{args.job}").getOrCreate()
+    size_shuffle_partitions(spark, args.data_dir)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -88,3 +88,32 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``."""
+    hadoop_path, fs = _fs(spark, path)
+    return int(fs.getContentSummary(hadoop_path).getLength()) if fs.exists(hadoop_path) else 0
+
+
+# Bytes of input per shuffle partition when sizing a job's shuffles.
+PARTITION_TARGET_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(total_bytes: int, target: int = PARTITION_TARGET_BYTES, minimum: int = 8) -> int:
+    """Shuffle partitions so each holds about ``target`` bytes of input."""
+    return max(minimum, -(-total_bytes // target))
+
+
+def size_shuffle_partitions(spark: SparkSession, path: str) -> int:
+    """Size ``spark.sql.shuffle.partitions`` from the input, unless it was configured.
+
+    Adaptive execution later coalesces partitions that turn out small and
+    splits skewed ones, so the estimate only needs to be big enough.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if spark.sparkContext.getConf().contains(key):
+        return int(spark.conf.get(key))
+    partitions = max(shuffle_partitions_for(input_bytes(spark, path)), spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(partitions))
+    return partitions

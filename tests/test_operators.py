@@ -107,3 +107,10 @@ def test_command_line_lists_every_job():
     jobs = available_jobs()
     assert "top_reordered_products" in jobs and "streaming_rule_violations" in jobs
     assert "holdout_scores" not in jobs
+
+
+def test_shuffle_partitions_follow_input_size():
+    from basketlab.workspace import PARTITION_TARGET_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * PARTITION_TARGET_BYTES + 1) == 101
