@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.operators.joins import join_bounded
+from basketlab.workspace import materialize
 
 RANGE = "_range"
 
@@ -45,6 +46,7 @@ def prefix_sums(
     prefix: str = "cum_",
     cuts: Sequence[float] | None = None,
     max_groups: int = 1,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><c>``: the sum of ``c`` over rows at or before each row.
 
@@ -56,8 +58,12 @@ def prefix_sums(
     ``cuts`` gives the range boundaries when the key's distribution is known
     (a uniform draw needs no pass to find them); otherwise they come from an
     approximate-quantile pass.  ``max_groups`` bounds the number of groups,
-    which bounds the broadcast table of range offsets.
+    which bounds the broadcast table of range offsets.  The input is read
+    several times (cuts, range totals, running sums), so unless the caller
+    says it is ``materialized`` it is computed once into a checkpoint.
     """
+    if not materialized:
+        df = materialize(df)
     spark = df.sparkSession
     n_ranges = ranges or _default_ranges(spark)
     first = order_cols[0]

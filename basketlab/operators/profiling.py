@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from basketlab.operators.cumulative import prefix_sums
 from basketlab.operators.joins import join_bounded
+from basketlab.workspace import materialize
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -143,8 +144,10 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     value, its count, the count of values at or below it, and the total."""
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
     long = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    cum = prefix_sums(counts, ["value"], ["count"], group_cols=["column_name"], prefix="cum_", max_groups=len(cols))
+    counts = materialize(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
+    cum = prefix_sums(
+        counts, ["value"], ["count"], group_cols=["column_name"], prefix="cum_", max_groups=len(cols), materialized=True
+    )
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("n"))
     return join_bounded(cum.withColumnRenamed("cum_count", "cum"), totals, on="column_name", max_rows=len(cols))
 

@@ -14,7 +14,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -117,3 +118,19 @@ def size_shuffle_partitions(spark: SparkSession, path: str) -> int:
     partitions = max(shuffle_partitions_for(input_bytes(spark, path)), spark.sparkContext.defaultParallelism)
     spark.conf.set(key, str(partitions))
     return partitions
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from a reliable checkpoint of it.
+
+    For inputs that later steps read several times: the rows are computed
+    once (kept in memory or on local disk meanwhile), written to the shared
+    checkpoint folder, and the returned DataFrame reads them from there.  The
+    lineage is cut, so a lost executor costs a re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
