@@ -59,3 +59,43 @@ def test_quarantine_names_first_failing_field(spark):
     assert accepted.count() == 1
     assert sorted(r.failed_field for r in quarantined.collect()) == ["order_id", "user_id"]
     assert dict(accepted.dtypes)["days_since_prior_order"] == "double"
+
+
+def test_rerunning_a_batch_leaves_the_table_unchanged(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from basketlab.sources.order_lines import load_order_lines
+    from basketlab.sources.upsert import KeyedTable, landing_batches
+
+    tagged, batches = landing_batches(load_order_lines(spark, sf0001), "month")
+    table = KeyedTable(spark, f"{scratch_dir}/table", 4)
+    for b in batches[:2]:
+        table.merge(tagged.where(F.col("landing_batch") == b).drop("landing_batch"))
+    from tests.oracle import normalise
+
+    before = normalise(table.read().collect())
+    table.merge(tagged.where(F.col("landing_batch") == batches[1]).drop("landing_batch"))
+    assert normalise(table.read().collect()) == before  # NaN-safe multiset comparison
+    with pytest.raises(FileExistsError):
+        KeyedTable(spark, f"{scratch_dir}/table", 4)
+
+
+def test_csv_ingest_quarantines_unreadable_fields(spark, scratch_dir):
+    from basketlab.sources.order_lines import read_order_lines_csv
+
+    # Made-up export lines: one good, one with an unreadable day, one without a cart position.
+    text = (
+        "order_id,user_id,order_number,order_dow,order_hour_of_day,days_since_prior_order,product_id,"
+        "add_to_cart_order,department_id,department,product_name,reordered,received_at\n"
+        "7,1,2,3,10,7.5,24,1,4,larder, spiced tea ,1,2026-03-01T10:00:00.000001Z\n"
+        "8,1,2,Tue,10,7.0,24,1,4,larder,tea,0,2026-03-01T10:00:00.000000Z\n"
+        "9,1,2,3,10,,24,,4,larder,tea,0,2026-03-01T10:00:00.000000Z\n"
+    )
+    path = f"{scratch_dir}/export.csv"
+    with open(path, "w") as f:
+        f.write(text)
+    raw, quarantine = P.ingest(spark, read_order_lines_csv(spark, path), f"{scratch_dir}/out")
+    good = raw.collect()
+    assert len(good) == 1 and good[0].product_name == " spiced tea " and good[0].days_since_prior_order == 7.5
+    assert good[0].received_at.microsecond == 1
+    assert sorted((r.order_id, r.failed_field) for r in quarantine.collect()) == [(8, "order_dow"), (9, "add_to_cart_order")]
