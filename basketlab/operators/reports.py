@@ -188,3 +188,21 @@ def reorder_rate_by_two(df: DataFrame, first: str, second: str, label: str = "re
 def basket_size_distribution(basket_df: DataFrame, items: str = "products") -> DataFrame:
     """``(basket_size, orders)``: how many orders have each number of distinct items."""
     return basket_df.groupBy(F.size(items).alias("basket_size")).agg(F.count(F.lit(1)).alias("orders"))
+
+
+_DAY_SECONDS = 86400
+# 1970-01-01 was a Thursday; shifting by three days makes weeks start on Monday.
+_MONDAY_SHIFT_DAYS = 3
+
+
+def landing_week(col: str = "received_at") -> Column:
+    """Monday (a date, UTC) of the week a line landed in, independent of the session time zone."""
+    days = F.floor(F.unix_seconds(F.col(col)) / F.lit(_DAY_SECONDS))
+    week = F.floor((days + F.lit(_MONDAY_SHIFT_DAYS)) / F.lit(7))
+    return F.date_from_unix_date((week * 7 - F.lit(_MONDAY_SHIFT_DAYS)).cast("int"))
+
+
+def reorder_rate_by_landing_week(lines: DataFrame, col: str = "received_at") -> DataFrame:
+    """Lines, reorders and reorder rate per landing week: a drift watch on the feed."""
+    weekly = lines.withColumn("landing_week", landing_week(col))
+    return reorder_rate(weekly, "landing_week").select("landing_week", "num_orders", "num_reordered", "reorder_rate")

@@ -274,3 +274,22 @@ SELECT CAST(n AS INTEGER) AS basket_size, count(*) AS orders
 FROM (SELECT order_id, count(DISTINCT product_name) AS n FROM clean GROUP BY order_id HAVING count(product_name) > 0)
 GROUP BY n
 """)
+
+
+def reorder_rate_by_landing_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder share of clean lines per week the lines landed in (weeks start on
+    Monday, UTC), to notice a feed whose reorder mix drifts."""
+    from basketlab.functions.columns import is_clean_line
+
+    lines = raw(spark, data_dir).where(is_clean_line("department"))
+    return R.reorder_rate_by_landing_week(lines)
+
+
+REORDER_RATE_BY_LANDING_WEEK_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(floor((floor(epoch(received_at) / 86400) + 3) / 7) * 7 - 3 AS INTEGER) AS DATE)
+         AS landing_week,
+       count(*) AS num_orders, CAST(sum(reordered) AS BIGINT) AS num_reordered,
+       CAST(sum(reordered) AS DOUBLE) / count(*) AS reorder_rate
+FROM order_lines WHERE department IS NOT NULL AND department <> 'missing'
+GROUP BY 1
+"""

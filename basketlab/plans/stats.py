@@ -28,8 +28,9 @@ def _chi_square_sql() -> str:
     )
     # p-value: upper tail of the chi-square distribution, 1 - P(k/2, x/2), with the
     # regularised lower incomplete gamma P(a, z) = sum_n exp((a+n) ln z - z - lgamma(a+n+1)).
-    # The series sums to 1 within rounding for huge statistics, whose tail is below
-    # double precision; a remainder under 1e-12 is that rounding and reads as 0.
+    # For statistics in the thousands each term's exponent is a difference of
+    # numbers near 1e4, so the sum is good to about 1e-11; a remainder under
+    # 1e-9 is read as 0 (such tails are far below any test level).
     return f"""
 , cells AS ({cells}),
 o AS (SELECT feature, v, y, count(*) AS n FROM cells GROUP BY ALL),
@@ -47,10 +48,10 @@ terms AS (
   WHERE g.i <= statistic / 2.0 + 50 * sqrt(statistic / 2.0 + 1) + 100),
 tail AS (
   SELECT feature, statistic, degrees_of_freedom,
-         1.0 - sum(CASE WHEN z > 0 THEN exp((a + i) * ln(z) - z - lgamma(a + i + 1)) ELSE 0 END) AS q
+         1.0 - fsum(CASE WHEN z > 0 THEN exp((a + i) * ln(z) - z - lgamma(a + i + 1)) ELSE 0 END) AS q
   FROM terms GROUP BY ALL),
 pv AS (
-  SELECT feature, statistic, degrees_of_freedom, CASE WHEN q < 1e-12 THEN 0.0 ELSE q END AS p_value FROM tail)
+  SELECT feature, statistic, degrees_of_freedom, CASE WHEN q < 1e-9 THEN 0.0 ELSE q END AS p_value FROM tail)
 """
 
 

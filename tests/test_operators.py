@@ -114,3 +114,23 @@ def test_shuffle_partitions_follow_input_size():
 
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * PARTITION_TARGET_BYTES + 1) == 101
+
+
+def test_load_check_stops_a_bad_load(spark):
+    from basketlab.operators.validation import LoadRejected, check_load
+
+    report = spark.createDataFrame([("gap_nan", 3), ("repeated_row", 0)], "rule string, violating_rows bigint")
+    assert check_load(report, {"repeated_row": 0}) is report
+    with pytest.raises(LoadRejected):
+        check_load(report, {"gap_nan": 0})
+
+
+def test_slot_indexer_follows_the_index(spark):
+    from basketlab.operators.features import category_index, slot_indexer
+
+    lines = spark.createDataFrame([("b",), ("a",), ("a",), ("c",), ("b",)], "time_slot string")
+    index = category_index(lines)
+    model = slot_indexer(index)
+    assert model.labels == ["a", "b", "c"]
+    got = {r.time_slot: r.time_slotIndex for r in model.transform(lines).distinct().collect()}
+    assert got == {"a": 0.0, "b": 1.0, "c": 2.0}

@@ -29,6 +29,7 @@ CASES = [
     (P.department_top_products_each, P.DEPARTMENT_TOP_PRODUCTS_EACH_SQL),
     (P.reorder_rate_by_department_and_hour, P.REORDER_RATE_BY_DEPARTMENT_AND_HOUR_SQL),
     (P.basket_size_distribution, P.BASKET_SIZE_DISTRIBUTION_SQL),
+    (P.reorder_rate_by_landing_week, P.REORDER_RATE_BY_LANDING_WEEK_SQL),
 ]
 
 
