@@ -206,3 +206,22 @@ def reorder_rate_by_landing_week(lines: DataFrame, col: str = "received_at") ->
     """Lines, reorders and reorder rate per landing week: a drift watch on the feed."""
     weekly = lines.withColumn("landing_week", landing_week(col))
     return reorder_rate(weekly, "landing_week").select("landing_week", "num_orders", "num_reordered", "reorder_rate")
+
+
+def customer_order_gaps(lines: DataFrame, gap: str = "days_since_prior_order") -> DataFrame:
+    """Per customer: orders with a known gap and the median, mean and sample
+    standard deviation of days between orders.
+
+    Order attributes repeat on every line, so lines are first reduced to one
+    row per order (combined inside each task); the per-customer median is an
+    exact percentile over at most one value per order.
+    """
+    value = F.when(~F.isnan(F.col(gap)), F.col(gap))
+    orders = lines.groupBy("user_id", "order_id").agg(F.max(value).alias("gap"))
+    known = orders.where(F.col("gap").isNotNull())
+    return known.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile(F.col("gap"), 0.5).alias("median_gap"),
+        F.avg("gap").alias("mean_gap"),
+        F.stddev_samp("gap").alias("stddev_gap"),
+    )

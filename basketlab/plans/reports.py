@@ -293,3 +293,23 @@ SELECT CAST(DATE '1970-01-01' + CAST(floor((floor(epoch(received_at) / 86400) +
 FROM order_lines WHERE department IS NOT NULL AND department <> 'missing'
 GROUP BY 1
 """
+
+
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the median and spread of days between orders on clean lines,
+    for timing reorder reminders."""
+    from basketlab.functions.columns import is_clean_line
+
+    return R.customer_order_gaps(raw(spark, data_dir).where(is_clean_line("department")))
+
+
+CUSTOMER_ORDER_GAPS_SQL = """
+WITH orders AS (
+  SELECT user_id, order_id,
+         max(CASE WHEN NOT isnan(days_since_prior_order) THEN days_since_prior_order END) AS gap
+  FROM order_lines WHERE department IS NOT NULL AND department <> 'missing'
+  GROUP BY user_id, order_id)
+SELECT user_id, count(*) AS orders, quantile_cont(gap, 0.5) AS median_gap, avg(gap) AS mean_gap,
+       stddev_samp(gap) AS stddev_gap
+FROM orders WHERE gap IS NOT NULL GROUP BY user_id
+"""

@@ -30,6 +30,7 @@ CASES = [
     (P.reorder_rate_by_department_and_hour, P.REORDER_RATE_BY_DEPARTMENT_AND_HOUR_SQL),
     (P.basket_size_distribution, P.BASKET_SIZE_DISTRIBUTION_SQL),
     (P.reorder_rate_by_landing_week, P.REORDER_RATE_BY_LANDING_WEEK_SQL),
+    (P.customer_order_gaps, P.CUSTOMER_ORDER_GAPS_SQL),
 ]
 
 
