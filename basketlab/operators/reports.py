@@ -225,3 +225,24 @@ def customer_order_gaps(lines: DataFrame, gap: str = "days_since_prior_order") -
         F.avg("gap").alias("mean_gap"),
         F.stddev_samp("gap").alias("stddev_gap"),
     )
+
+
+def product_reorder_interval(lines: DataFrame) -> DataFrame:
+    """Per product group: how many orders pass between a customer's purchases of it.
+
+    Lines are reduced to distinct (customer, product, order number) first, so
+    the window that pairs each purchase with the customer's previous one
+    holds one customer's history of one product (at most one row per order).
+    ``(product_id, repeats, customers, mean_interval, median_interval)``.
+    """
+    bought = lines.select("user_id", "product_id", "order_number").distinct()
+    w = Window.partitionBy("user_id", "product_id").orderBy("order_number")
+    gaps = bought.withColumn("interval", F.col("order_number") - F.lag("order_number").over(w)).where(
+        F.col("interval").isNotNull()
+    )
+    return gaps.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("repeats"),
+        F.countDistinct("user_id").alias("customers"),
+        F.avg("interval").alias("mean_interval"),
+        F.percentile(F.col("interval"), 0.5).alias("median_interval"),
+    )

@@ -313,3 +313,21 @@ SELECT user_id, count(*) AS orders, quantile_cont(gap, 0.5) AS median_gap, avg(g
        stddev_samp(gap) AS stddev_gap
 FROM orders WHERE gap IS NOT NULL GROUP BY user_id
 """
+
+
+def product_reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product group, orders between a customer's consecutive purchases of it
+    (clean lines), to time product-level reorder reminders."""
+    return R.product_reorder_interval(clean(spark, data_dir))
+
+
+PRODUCT_REORDER_INTERVAL_SQL = with_stages("""
+, bought AS (SELECT DISTINCT user_id, product_id, order_number FROM clean),
+gaps AS (
+  SELECT user_id, product_id,
+         order_number - lag(order_number) OVER (PARTITION BY user_id, product_id ORDER BY order_number) AS interval
+  FROM bought)
+SELECT product_id, count(*) AS repeats, count(DISTINCT user_id) AS customers, avg(interval) AS mean_interval,
+       quantile_cont(interval, 0.5) AS median_interval
+FROM gaps WHERE interval IS NOT NULL GROUP BY product_id
+""")

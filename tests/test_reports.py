@@ -31,6 +31,7 @@ CASES = [
     (P.basket_size_distribution, P.BASKET_SIZE_DISTRIBUTION_SQL),
     (P.reorder_rate_by_landing_week, P.REORDER_RATE_BY_LANDING_WEEK_SQL),
     (P.customer_order_gaps, P.CUSTOMER_ORDER_GAPS_SQL),
+    (P.product_reorder_interval, P.PRODUCT_REORDER_INTERVAL_SQL),
 ]
 
 
