@@ -70,7 +70,11 @@ def prefix_sums(
     found = sorted(set(cuts)) if cuts is not None else range_boundaries(df, first, n_ranges)
     splits = [float("-inf")] + list(found) + [float("inf")]
     keyed = df.withColumn("_order_key", F.col(first).cast("double"))
-    ranged = Bucketizer(splits=splits, inputCol="_order_key", outputCol=RANGE, handleInvalid="keep").transform(keyed)
+    if found:
+        ranged = Bucketizer(splits=splits, inputCol="_order_key", outputCol=RANGE, handleInvalid="keep").transform(keyed)
+    else:
+        # no cut points (empty input or a single distinct key): one range
+        ranged = keyed.withColumn(RANGE, F.lit(0.0))
     if descending:
         ranged = ranged.withColumn(RANGE, F.lit(float(len(splits))) - F.col(RANGE))
 
