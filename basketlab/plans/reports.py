@@ -48,6 +48,7 @@ FROM rates QUALIFY rank <= 10
 
 
 def reorder_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of clean lines that are reorders, per product name as stored."""
     return R.reorder_rate(clean(spark, data_dir), "product_name")
 
 
@@ -64,6 +65,7 @@ REORDER_RATE_BY_PRODUCT_SQL = _rate_sql("product_name")
 
 
 def reorder_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of clean lines that are reorders, per department."""
     return R.reorder_rate(clean(spark, data_dir), "department")
 
 
@@ -71,6 +73,7 @@ REORDER_RATE_BY_DEPARTMENT_SQL = _rate_sql("department")
 
 
 def reorder_rate_by_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of clean lines that are reorders, per weekday/weekend part-of-day slot."""
     return R.reorder_rate_by_time_slot(clean(spark, data_dir))
 
 
@@ -78,6 +81,7 @@ REORDER_RATE_BY_TIME_SLOT_SQL = _rate_sql("time_slot", source="enriched")
 
 
 def reorder_rate_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of clean lines that are reorders, per position in the customer's history."""
     return R.reorder_rate(clean(spark, data_dir), "order_number")
 
 
@@ -98,6 +102,7 @@ FROM clean GROUP BY user_id
 
 
 def overall_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of clean lines and the mean reorder label over them."""
     return R.overall_reorder_rate(clean(spark, data_dir))
 
 
@@ -109,6 +114,7 @@ SELECT count(*) AS lines, avg(CAST(reordered AS DOUBLE)) AS reorder_rate FROM cl
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten product names with the most clean lines."""
     return R.top_groups(clean(spark, data_dir), "product_name", k)
 
 
@@ -120,6 +126,7 @@ FROM clean GROUP BY product_name QUALIFY rank <= 10
 
 
 def top_departments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The departments with the most clean lines, five by default."""
     return R.top_groups(clean(spark, data_dir), "department", k)
 
 
@@ -131,6 +138,7 @@ FROM clean GROUP BY department QUALIFY rank <= 5
 
 
 def top_products_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most-bought product names with their share of the top-ten total."""
     return R.top_k_share(clean(spark, data_dir), "product_name", k)
 
 
@@ -144,6 +152,7 @@ SELECT rank, product_name, count, 100.0 * count / sum(count) OVER () AS share_pc
 
 
 def purchases_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines per day name, listed Monday to Sunday (other days last)."""
     return R.purchases_by_day(clean(spark, data_dir))
 
 
@@ -157,6 +166,7 @@ FROM enriched GROUP BY order_day
 
 
 def purchases_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines per hour of day, out-of-range hours included."""
     return R.purchases_by_hour(clean(spark, data_dir))
 
 
@@ -166,6 +176,7 @@ SELECT order_hour_of_day, count(*) AS count FROM clean GROUP BY order_hour_of_da
 
 
 def conversion_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order numbers over distinct cart positions per product name (can exceed 1)."""
     return R.conversion_rate(clean(spark, data_dir))
 
 
@@ -178,6 +189,7 @@ FROM clean GROUP BY product_name
 
 
 def top_conversion_rates(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five product names with the highest conversion rate."""
     return R.top_conversion_rates(clean(spark, data_dir), k)
 
 
@@ -196,6 +208,7 @@ FROM rates QUALIFY rank <= 5
 
 
 def order_gap_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per days-since-prior-order value, ranked by count; NULL and NaN are groups."""
     return R.order_gap_frequency(raw(spark, data_dir))
 
 
@@ -210,6 +223,7 @@ FROM order_lines GROUP BY days_since_prior_order
 
 
 def department_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw line counts per (department, product name), placeholders and NULLs included."""
     return R.department_product_counts(raw(spark, data_dir))
 
 
