@@ -82,3 +82,20 @@ def write_association_rules(
     finally:
         baskets_kept.unpersist()
     return basket_df.sparkSession.read.parquet(path)
+
+
+def pair_affinity(basket_df: DataFrame, min_support: float = 0.01, items: str = "products") -> DataFrame:
+    """Confidence, lift and support of every frequent ordered item pair a -> b.
+
+    FP-growth mines the frequent itemsets (no basket is expanded into its
+    pairs); the rules with a one-item antecedent are the pairs.
+    """
+    model = fit_fp_growth(basket_df, min_support, 0.0, items)
+    rules = model.associationRules.where(F.size("antecedent") == 1)
+    return rules.select(
+        F.col("antecedent")[0].alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        "confidence",
+        "lift",
+        "support",
+    )

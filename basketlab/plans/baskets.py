@@ -79,3 +79,27 @@ FROM rules r JOIN freq_sets a ON a.items = r.antecedent JOIN freq_sets c ON c.it
 WHERE CAST(r.freq AS DOUBLE) / a.freq >= 0.5
 """
 )
+
+
+def department_affinity(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Which departments are bought together: for every pair of departments found
+    together in at least 1% of orders (clean lines), the confidence, lift and
+    support of 'an order with a also has b'."""
+    department_baskets = B.baskets(clean(spark, data_dir).select("order_id", "department"), item="department")
+    return B.pair_affinity(department_baskets, min_support)
+
+
+DEPARTMENT_AFFINITY_SQL = with_stages("""
+, d AS (SELECT DISTINCT order_id, department FROM clean),
+nb AS (SELECT count(DISTINCT order_id) AS n, ceil(0.01 * count(DISTINCT order_id)) AS m FROM d),
+single AS (SELECT department, count(*) AS freq FROM d GROUP BY department),
+pair AS (
+  SELECT x.department AS a, y.department AS b, count(*) AS freq
+  FROM d x JOIN d y ON x.order_id = y.order_id AND x.department <> y.department
+  GROUP BY 1, 2)
+SELECT pair.a AS antecedent, pair.b AS consequent, CAST(pair.freq AS DOUBLE) / sa.freq AS confidence,
+       (CAST(pair.freq AS DOUBLE) / sa.freq) / (CAST(sb.freq AS DOUBLE) / (SELECT n FROM nb)) AS lift,
+       CAST(pair.freq AS DOUBLE) / (SELECT n FROM nb) AS support
+FROM pair JOIN single sa ON sa.department = pair.a JOIN single sb ON sb.department = pair.b
+WHERE pair.freq >= (SELECT m FROM nb)
+""")

@@ -17,6 +17,7 @@ CASES = [
     (PB.order_baskets, PB.ORDER_BASKETS_SQL),
     (PB.frequent_itemsets, PB.FREQUENT_ITEMSETS_SQL),
     (PB.order_basket_rules, PB.ORDER_BASKET_RULES_SQL),
+    (PB.department_affinity, PB.DEPARTMENT_AFFINITY_SQL),
     (PE.roc_curve, PE.ROC_CURVE_SQL),
     (PE.exact_auc, PE.EXACT_AUC_SQL),
     (PE.binned_auc, PE.BINNED_AUC_SQL),
