@@ -26,7 +26,7 @@ def _default_ranges(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def range_boundaries(df: DataFrame, col: str, ranges: int, group_cols: Sequence[str] = ()) -> list[float]:
+def range_boundaries(df: DataFrame, col: str, ranges: int) -> list[float]:
     """Sorted distinct cut points splitting ``col`` into about ``ranges`` parts."""
     if ranges <= 1:
         return []

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.sources.order_lines import ORDER_LINES_SCHEMA
-from basketlab.workspace import path_exists
+from basketlab.workspace import child_names, path_exists
 
 KEY = ["order_id", "add_to_cart_order"]
 BUCKET = "key_bucket"
@@ -63,7 +63,7 @@ class KeyedTable:
         return f"{self.path}/current"
 
     def _exists(self) -> bool:
-        return self._version > 0
+        return self._version > 0 and path_exists(self.spark, self.data_path)
 
     def read(self) -> DataFrame:
         """The current table (empty before the first merge)."""
@@ -72,22 +72,32 @@ class KeyedTable:
         return self.spark.read.parquet(self.data_path).select(*self.columns)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge one landed batch into the table."""
+        """Merge one landed batch into the table.
+
+        The batch's latest line per key is written once, partitioned by key
+        bucket; its bucket folders name the buckets it touches.  Those stored
+        buckets are merged with it (latest landing time wins), staged, and
+        swapped in by dynamic partition overwrite; other buckets stay as they are.
+        """
+        self._version += 1
+        staging = f"{self.path}/staging/merge-{self._version:06d}"
         incoming = latest_per_key(batch.select(*self.columns)).withColumn(BUCKET, key_bucket(self.num_buckets))
+        incoming.write.partitionBy(BUCKET).parquet(f"{staging}/incoming")
+        merged_path = f"{staging}/incoming"
+        touched = [int(n.split("=", 1)[1]) for n in child_names(self.spark, merged_path) if n.startswith(f"{BUCKET}=")]
+        if not touched:
+            return  # an empty batch changes nothing
         if self._exists():
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            landed = self.spark.read.parquet(merged_path).select(*self.columns, BUCKET)
             stored = (
-                self.spark.read.parquet(self.data_path)
-                .where(F.col(BUCKET).isin(touched))
-                .select(*self.columns, BUCKET)
+                self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched)).select(*self.columns, BUCKET)
             )
-            incoming = latest_per_key(stored.unionByName(incoming), KEY + [BUCKET])
-        self._version += 1
-        staging = f"{self.path}/staging/merge-{self._version:06d}"
-        incoming.select(*self.columns, BUCKET).write.partitionBy(BUCKET).parquet(staging)
-        merged = self.spark.read.parquet(staging)
+            merged = latest_per_key(stored.unionByName(landed), KEY + [BUCKET])
+            merged_path = f"{staging}/merged"
+            merged.select(*self.columns, BUCKET).write.partitionBy(BUCKET).parquet(merged_path)
         (
-            merged.select(*self.columns, BUCKET)
+            self.spark.read.parquet(merged_path)
+            .select(*self.columns, BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)

@@ -99,3 +99,12 @@ def test_csv_ingest_quarantines_unreadable_fields(spark, scratch_dir):
     assert len(good) == 1 and good[0].product_name == " spiced tea " and good[0].days_since_prior_order == 7.5
     assert good[0].received_at.microsecond == 1
     assert sorted((r.order_id, r.failed_field) for r in quarantine.collect()) == [(8, "order_dow"), (9, "add_to_cart_order")]
+
+
+def test_an_empty_batch_changes_nothing(spark, scratch_dir):
+    from basketlab.sources.order_lines import ORDER_LINES_SCHEMA
+    from basketlab.sources.upsert import KeyedTable
+
+    table = KeyedTable(spark, f"{scratch_dir}/table", 4)
+    table.merge(spark.createDataFrame([], ORDER_LINES_SCHEMA))
+    assert table.read().count() == 0
