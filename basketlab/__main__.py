@@ -1,4 +1,8 @@
-"""Run a basketlab job by name: ``python -m basketlab JOB DATA_DIR [--show N] [--out PATH]``."""
+"""Run a basketlab job by name: ``python -m basketlab JOB DATA_DIR [--show N] [--out PATH]``.
+
+``JOB`` may be ``all``: every job runs in turn and writes its result to
+``PATH/<job>`` (``--out`` is then required).
+"""
 
 from __future__ import annotations
 
@@ -29,6 +33,11 @@ def available_jobs() -> dict:
     return found
 
 
+def write_result(result, path: str) -> None:
+    """Write a job's result as Parquet to a new folder."""
+    result.write.mode("errorifexists").parquet(path)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="basketlab", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -43,13 +52,20 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(jobs[name]) or "").splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in jobs or not args.data_dir:
+    if (args.job not in jobs and args.job != "all") or not args.data_dir:
         parser.error(f"unknown job or missing data folder: {args.job}")
+    if args.job == "all" and not args.out:
+        parser.error("all needs --out, a folder for one table per job")
     spark = SparkSession.builder.appName(f"basketlab-{args.job}").getOrCreate()
     size_shuffle_partitions(spark, args.data_dir)
+    if args.job == "all":
+        for name in sorted(jobs):
+            write_result(jobs[name](spark, args.data_dir), f"{args.out.rstrip('/')}/{name}")
+            print(f"{name}: written")
+        return 0
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
+        write_result(result, args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

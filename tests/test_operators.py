@@ -134,3 +134,14 @@ def test_slot_indexer_follows_the_index(spark):
     assert model.labels == ["a", "b", "c"]
     got = {r.time_slot: r.time_slotIndex for r in model.transform(lines).distinct().collect()}
     assert got == {"a": 0.0, "b": 1.0, "c": 2.0}
+
+
+def test_command_line_runs_every_job_into_tables(spark, sf001, scratch_dir, monkeypatch):
+    import basketlab.__main__ as cli
+
+    picked = {n: f for n, f in cli.available_jobs().items() if n in ("top_products", "null_counts")}
+    monkeypatch.setattr(cli, "available_jobs", lambda: picked)
+    out = os.path.join(scratch_dir, "reports")
+    assert cli.main(["all", sf001, "--out", out]) == 0
+    assert sorted(os.listdir(out)) == ["null_counts", "top_products"]
+    assert spark.read.parquet(os.path.join(out, "top_products")).count() == 10
