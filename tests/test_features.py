@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from basketlab.operators.features import feature_stages, normalized_columns
 from basketlab.plans import features as P

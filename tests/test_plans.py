@@ -13,7 +13,6 @@ from basketlab.plans import profiling as PP
 from basketlab.plans import reports as PR
 from basketlab.plans import sampling as PS
 from basketlab.plans import stages as PG
-from basketlab.plans import stats as PT
 from basketlab.operators.stages import modelling_lines
 from basketlab.sources.order_lines import load_order_lines
 from basketlab.plans.stages import modelling_table
