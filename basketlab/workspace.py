@@ -35,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set: point it at a folder every executor can reach"
         )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(path))
     return str(path).rstrip("/")
 
 
