@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.columns import day_name, time_slot, weekday_position
+from basketlab.operators.cumulative import prefix_sums
+from basketlab.workspace import materialize
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], k: int | None, name: str = "rank") -> DataFrame:
@@ -127,11 +129,26 @@ def order_gap_frequency(raw: DataFrame, col: str = "days_since_prior_order") ->
     """Lines per raw gap value, ranked by count; NULL and NaN are groups.
 
     Ties go to the value ascending with NULL first and NaN last (Spark sorts
-    NaN above every number).
+    NaN above every number).  The rank of a value is the number of values
+    with a higher count (running sums over the distinct counts) plus its
+    place among values with the same count (running sums over the values,
+    grouped by count), so no step ranks all values in one task.
     """
-    counts = line_counts(raw, col)
-    order = [F.col("count").desc(), F.col(col).asc_nulls_first()]
-    return with_rank(counts, order, None).select(col, "count", "rank")
+    counts = materialize(line_counts(raw, col))
+    per_count = counts.groupBy("count").agg(F.count(F.lit(1)).alias("values"))
+    above = prefix_sums(per_count, ["count"], ["values"], descending=True).select(
+        "count", (F.col("cum_values") - F.col("values")).alias("above")
+    )
+    keyed = counts.select(
+        col,
+        "count",
+        F.coalesce(F.col(col).cast("double"), F.lit(float("-inf"))).alias("_key"),
+        F.col(col).isNotNull().cast("int").alias("_present"),
+        F.lit(1).cast("long").alias("_one"),
+    )
+    within = prefix_sums(keyed, ["_key", "_present"], ["_one"], group_cols=["count"], materialized=True)
+    ranked = within.join(above, on="count").withColumn("rank", (F.col("above") + F.col("cum__one")).cast("int"))
+    return ranked.select(col, "count", "rank")
 
 
 def department_product_counts(raw: DataFrame) -> DataFrame:

@@ -145,3 +145,13 @@ def test_command_line_runs_every_job_into_tables(spark, sf001, scratch_dir, monk
     assert cli.main(["all", sf001, "--out", out]) == 0
     assert sorted(os.listdir(out)) == ["null_counts", "top_products"]
     assert spark.read.parquet(os.path.join(out, "top_products")).count() == 10
+
+
+def test_gap_frequency_ranks_ties_with_null_first_and_nan_last(spark):
+    nan = float("nan")
+    values = [None, None, 0.0, 0.0, nan, nan, 7.0, 7.0, 7.0, 3.0, 30.0, 30.0]
+    df = spark.createDataFrame([(v,) for v in values], "days_since_prior_order double")
+    got = RE.order_gap_frequency(df).orderBy("rank").collect()
+    order = ["7.0", "None", "0.0", "30.0", "nan", "3.0"]
+    assert [str(r.days_since_prior_order) for r in got] == order
+    assert [r.rank for r in got] == [1, 2, 3, 4, 5, 6]
