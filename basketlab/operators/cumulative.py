@@ -10,6 +10,7 @@ single-task step sees one row per range.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -68,6 +69,8 @@ def prefix_sums(
     n_ranges = ranges or _default_ranges(spark)
     first = order_cols[0]
     found = sorted(set(cuts)) if cuts is not None else range_boundaries(df, first, n_ranges)
+    # the outer bounds are infinite already; a cut must lie strictly between them
+    found = [c for c in found if math.isfinite(c)]
     splits = [float("-inf")] + list(found) + [float("inf")]
     keyed = df.withColumn("_order_key", F.col(first).cast("double"))
     if found:
