@@ -38,10 +38,12 @@ from pyspark.sql.window import Window
 
 from basketlab.llm.components import connected_components
 from basketlab.llm.text_arrays import LOWER, WHITE, mix, pieces, span_hashes, word_spans
+from basketlab.operators.joins import join_checked
 from basketlab.workspace import materialize
 
 SKETCH_BITS = 21  # 8 MB of counts
 FAN_IN = 16  # tables of counts added up by one task
+SMALL_SIDE_ROWS = 200_000  # ids to look up, at some 50 bytes each, that are broadcast rather than shuffled with the texts
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -163,15 +165,14 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """``(node, n, hashes)``: the whole sorted set of each of the given nodes, read again from one of its texts."""
 
-    def distinct_sorted(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [np.unique(found[a:b]).tobytes() for found, bounds in shingles(texts, width) for a, b in zip(bounds[:-1], bounds[1:])],
-            pa.binary(),
-        )
+    def distinct_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.unique(found[a:b]).tobytes() for found, bounds in shingles(batch.column("text"), width) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n"), pa.array(own, pa.binary())], ["node", "n", "hashes"])
 
     of = signatures.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    hashes = F.arrow_udf(distinct_sorted, "binary")("text")
-    found = docs.select("doc_id", "text").join(of, "doc_id").select("node", "n", hashes.alias("hashes"))
+    found = join_checked(docs.select("doc_id", "text"), materialize(of), "doc_id", max_rows=SMALL_SIDE_ROWS)
+    found = found.select("node", "n", "text").mapInArrow(distinct_sorted, "node binary, n long, hashes binary")
     # an id may repeat with another text; only the text that belongs to the node has its size and digest
     return found.where(F.length("hashes") == 8 * F.col("n"))
 
