@@ -190,8 +190,11 @@ def _similar(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
+    pairs = materialize(pairs)
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    sets = materialize(_sets(docs, signatures, nodes, width))
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("hashes").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("hashes").alias("set_b"))
     compared = pairs.join(left, "a").join(right, "b")
@@ -214,36 +217,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signatures = materialize(_signatures(docs, width, percent))
     classes = signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
-    # Sets with the same prefix and size: looked up once, under their smallest node.
+    # Sets with the same prefix and size: looked up once, under a common number.
     nodes = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), "prefix").dropDuplicates(["node"])
-    nodes = nodes.withColumn("key", F.xxhash64("prefix", "n"))
-    members = materialize(nodes.join(nodes.groupBy("key").agg(F.min("node").alias("group")), "key").drop("key"))
-    leaders = members.where("node = group").select("group", "n", F.size("prefix").alias("listed"), F.explode("prefix").alias("shingle"))
+    nodes = nodes.withColumn("group", F.xxhash64("prefix", "n"))
+    members = nodes.join(nodes.groupBy("group").agg(F.min("node").alias("leader")), "group")
+    members = materialize(members.select("group", "leader", "node", "n", F.when(F.col("node") == F.col("leader"), F.col("prefix")).alias("prefix")))
+    listed = members.where("node = leader").select("group", "n", F.explode("prefix").alias("shingle"))
 
     # Of the prefix shingles, those of two groups or more; the others bound every overlap.
-    common = leaders.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    shared = leaders.join(common, "shingle")
-    alone = F.col("listed") - F.count(F.lit(1)).over(Window.partitionBy("group"))
-    postings = materialize(shared.select("shingle", "group", "n", (F.col("n") - alone).alias("reach")))
-
-    several = members.where("node <> group").select("node", "group")
-    met = postings.select(F.col("group")).union(several.select("group")).distinct()
-    members = members.select("node", "group").join(met, "group", "left_semi")
-    members = materialize(members)
-    sets = materialize(_sets(docs, signatures, members.select("node"), width))
-
-    # Each group with the most central group that it meets, and members with their group's first.
+    common = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle")
+    shared = F.count(F.lit(1)).over(Window.partitionBy("group"))
+    reach = F.ceil(F.lit(percent) * F.col("n") / 100) - 1 + shared  # all but the prefix, and what is shared of it
+    postings = materialize(listed.join(common, "shingle").select("shingle", "group", "n", reach.alias("reach")))
+
+    # Each group with the most central group that it meets, and members with their group's leader.
     hub = postings.groupBy("shingle").agg(F.min(F.struct((F.lit(1.0) - F.col("reach") / F.col("n")).alias("apart"), "group", "n", "reach")).alias("hub"))
     meets = postings.join(hub, "shingle").where(F.col("group") != F.col("hub.group"))
     meets = meets.where(_similar(F.least("reach", "hub.reach"), F.col("n"), F.col("hub.n"), percent))
-    stars = meets.groupBy(F.col("group").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.group").alias("b"))
-    stars = stars.unionByName(several.select(F.col("node").alias("a"), F.col("group").alias("b")))
-    found = materialize(_linked(stars, sets, percent))
+    stars = meets.groupBy("group").agg(F.min("hub").alias("hub")).select(F.col("group").alias("x"), F.col("hub.group").alias("y"))
+    leaders = members.where("node = leader").select("group", "leader")
+    stars = stars.join(leaders.select(F.col("group").alias("x"), F.col("leader").alias("a")), "x")
+    stars = stars.join(leaders.select(F.col("group").alias("y"), F.col("leader").alias("b")), "y").select("a", "b")
+    several = members.where("node <> leader").select("group", F.col("node").alias("a"), F.col("leader").alias("b"))
+    found = materialize(_linked(stars.unionByName(several.select("a", "b")), docs, signatures, width, percent))
     near = connected_components(found)
 
     # All other candidates, where two components meet.
-    placed = members.join(near, "node", "left").select("node", "group", F.coalesce("component", "node").alias("component"))
-    placed = materialize(placed)
+    met = postings.select("group").union(several.select("group")).distinct()
+    placed = members.select("group", "node").join(met, "group", "left_semi").join(near, "node", "left")
+    placed = materialize(placed.select("node", "group", F.coalesce("component", "node").alias("component")))
     spread = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = postings.join(spread, "group")
     main = lists.groupBy("shingle").agg(F.min("low").alias("main_low"), F.max("high").alias("main_high"), F.max_by("low", F.col("reach") / F.col("n")).alias("main"))
@@ -259,7 +261,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     of_y = placed.select(F.col("group").alias("y"), F.col("node").alias("b"), F.col("component").alias("c_b"))
     pairs = rest.join(of_x, "x").join(of_y, "y").where("c_a <> c_b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    joined = connected_components(found.unionByName(_linked(pairs, sets, percent)))
+    joined = connected_components(found.unionByName(_linked(pairs, docs, signatures, width, percent)))
 
     smallest = joined.join(classes, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = joined.join(smallest, "component").select("node", "component_id")
