@@ -9,8 +9,9 @@ join finds all links between different texts without comparing all pairs:
 * Groups.  Documents with equal sets count as one, and sets with the same
   prefix and size form a group that is looked up once; its members come back
   only when they are compared.
-* Bounds.  Prefix shingles that no other group has cannot be part of an
-  overlap.  They bound the similarity of a pair before its sets are read.
+* Bounds.  Prefix shingles that no other group has, or that come before the
+  first one shared, cannot be part of an overlap.  They bound the similarity
+  of a pair before its sets are read.
 * Stars first.  Every group is compared with the most central group that it
   shares a shingle with.  Pairs already connected through such a star need no
   comparison, so a thousand copies of a text cost a thousand comparisons.
@@ -222,12 +223,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = nodes.withColumn("group", F.xxhash64("prefix", "n"))
     members = nodes.join(nodes.groupBy("group").agg(F.min("node").alias("leader")), "group")
     members = materialize(members.select("group", "leader", "node", "n", F.when(F.col("node") == F.col("leader"), F.col("prefix")).alias("prefix")))
-    listed = members.where("node = leader").select("group", "n", F.explode("prefix").alias("shingle"))
+    listed = members.where("node = leader").select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
 
-    # Of the prefix shingles, those of two groups or more; the others bound every overlap.
+    # Of the prefix shingles, those of two groups or more.  If one is the first that two sets
+    # share, their overlap consists of shared shingles from its place on: at most ``reach``.
     common = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle")
-    shared = F.count(F.lit(1)).over(Window.partitionBy("group"))
-    reach = F.ceil(F.lit(percent) * F.col("n") / 100) - 1 + shared  # all but the prefix, and what is shared of it
+    shared = F.count(F.lit(1)).over(Window.partitionBy("group").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0))
+    reach = F.ceil(F.lit(percent) * F.col("n") / 100) - 1 + shared  # behind the prefix, and shared within it
     postings = materialize(listed.join(common, "shingle").select("shingle", "group", "n", reach.alias("reach")))
 
     # Each group with the most central group that it meets, and members with their group's leader.
