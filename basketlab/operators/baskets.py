@@ -8,11 +8,15 @@ the executors.  Itemsets are returned sorted so that they compare as sets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.workspace import materialize
+
 
 def baskets(df: DataFrame, key: str = "order_id", item: str = "product_name", out: str = "products") -> DataFrame:
     """``(key, out)``: the distinct non-NULL items of each key, sorted; empty baskets dropped."""
@@ -87,15 +91,53 @@ def write_association_rules(
 def pair_affinity(basket_df: DataFrame, min_support: float = 0.01, items: str = "products") -> DataFrame:
     """Confidence, lift and support of every frequent ordered item pair a -> b.
 
-    FP-growth mines the frequent itemsets (no basket is expanded into its
-    pairs); the rules with a one-item antecedent are the pairs.
+    Meant for baskets of few distinct items, such as departments: each basket
+    is expanded into its ordered pairs, an item paired with itself giving the
+    item's own count.
     """
-    model = fit_fp_growth(basket_df, min_support, 0.0, items)
-    rules = model.associationRules.where(F.size("antecedent") == 1)
-    return rules.select(
-        F.col("antecedent")[0].alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "confidence",
-        "lift",
-        "support",
+    baskets_in_all = basket_df.count()
+    first = basket_df.select(F.explode(items).alias("antecedent"), items)
+    pairs = first.select("antecedent", F.explode(items).alias("consequent"))
+    counts = materialize(pairs.groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("both")))
+    single = counts.where("antecedent = consequent")
+    frequent = counts.where((F.col("antecedent") != F.col("consequent")) & (F.col("both") >= math.ceil(min_support * baskets_in_all)))
+    frequent = frequent.join(single.select("antecedent", F.col("both").alias("n_a")), "antecedent")
+    frequent = frequent.join(single.select("consequent", F.col("both").alias("n_b")), "consequent")
+    confidence = F.col("both") / F.col("n_a")
+    return frequent.select(
+        "antecedent",
+        "consequent",
+        confidence.alias("confidence"),
+        (confidence / (F.col("n_b") / F.lit(baskets_in_all))).alias("lift"),
+        (F.col("both") / F.lit(baskets_in_all)).alias("support"),
     )
+
+
+def top_rules_by_lift(
+    basket_df: DataFrame, k: int = 5, min_orders: int = 20, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
+) -> DataFrame:
+    """The ``k`` rules with the highest lift among those found in at least ``min_orders`` baskets.
+
+    Rules are mined only from itemsets in at least that many baskets.  Equal
+    lifts are compared as fractions of counts and ordered by antecedent, then
+    consequent.
+    """
+    kept = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = kept.count()
+        # the smallest share that stands for the number of baskets, clear of rounding
+        needed = max(math.ceil(min_support * total), min_orders, 1)
+        model = fit_fp_growth(kept, min(1.0, (needed - 0.5) / max(total, 1)), min_confidence, items)
+        orders = F.round(F.col("support") * total).cast("long")
+        rules = rules_of(model).withColumn("num_orders", orders)
+        having_x = F.round(F.col("num_orders") / F.col("confidence"))
+        having_y = F.round(F.col("confidence") * total / F.col("lift"))
+        # one division of exact whole numbers, so that equal fractions are equal numbers
+        rules = rules.withColumn("_lift", F.col("num_orders") / (having_x * having_y))
+        order = [F.desc("_lift"), F.asc("antecedent"), F.asc("consequent")]
+        top = rules.orderBy(*order).limit(k).collect()
+    finally:
+        kept.unpersist()
+    rows = [(i + 1, r.antecedent, r.consequent, r.num_orders, r.confidence, r.lift) for i, r in enumerate(top)]
+    schema = "rank int, antecedent array<string>, consequent string, num_orders bigint, confidence double, lift double"
+    return basket_df.sparkSession.createDataFrame(rows, schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.columns import day_name, time_slot, weekday_position
 from basketlab.operators.cumulative import prefix_sums
+from basketlab.operators.joins import BOUNDED_MAX_ROWS
 from basketlab.workspace import materialize
 
 
@@ -146,7 +147,7 @@ def order_gap_frequency(raw: DataFrame, col: str = "days_since_prior_order") ->
         F.col(col).isNotNull().cast("int").alias("_present"),
         F.lit(1).cast("long").alias("_one"),
     )
-    within = prefix_sums(keyed, ["_key", "_present"], ["_one"], group_cols=["count"], materialized=True)
+    within = prefix_sums(keyed, ["_key", "_present"], ["_one"], group_cols=["count"], max_groups=BOUNDED_MAX_ROWS, materialized=True)
     ranked = within.join(above, on="count").withColumn("rank", (F.col("above") + F.col("cum__one")).cast("int"))
     return ranked.select(col, "count", "rank")
 

@@ -20,7 +20,11 @@ def chi_square_tests(df: DataFrame, features: Sequence[str], label: str = "reord
 
     Statistic ``sum((O - E)^2 / E)`` over the value-by-label table, degrees
     of freedom ``(values - 1)(labels - 1)``, no continuity correction.
+    A table without lines has no tests.
     """
+    columns = "feature string, statistic double, degrees_of_freedom int, p_value double"
+    if df.isEmpty():
+        return df.sparkSession.createDataFrame([], columns)
     data = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_label"))
     vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(data)
     result = ChiSquareTest.test(vectors, "_features", "_label", flatten=True)

@@ -81,6 +81,11 @@ WHERE CAST(r.freq AS DOUBLE) / a.freq >= 0.5
 )
 
 
+def top_basket_rules_by_lift(spark: SparkSession, data_dir: str, k: int = 5, min_orders: int = 20) -> DataFrame:
+    """The basket rules with the highest lift among those seen in enough orders."""
+    return B.top_rules_by_lift(B.baskets(clean(spark, data_dir)), k, min_orders)
+
+
 def department_affinity(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     """Which departments are bought together: for every pair of departments found
     together in at least 1% of orders (clean lines), the confidence, lift and

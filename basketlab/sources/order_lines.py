@@ -136,6 +136,12 @@ def _typed(df: DataFrame, field: T.StructField) -> Column:
     return c if source == field.dataType else c.try_cast(field.dataType)
 
 
+def mark_quarantine(df: DataFrame) -> DataFrame:
+    """Typed lines with ``failed_field``: the first required field that is NULL, or NULL for a good line."""
+    typed = df.select(*[_typed(df, f).alias(f.name) for f in ORDER_LINES_SCHEMA.fields])
+    return typed.withColumn("failed_field", F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS]))
+
+
 def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into (accepted, quarantined).
 
@@ -145,9 +151,7 @@ def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     Every other line is accepted unchanged, so accepted plus quarantined lines
     equal the input.  Both outputs come from one scan when cached by the caller.
     """
-    typed = df.select(*[_typed(df, f).alias(f.name) for f in ORDER_LINES_SCHEMA.fields])
-    failed = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS])
-    marked = typed.withColumn("failed_field", failed)
+    marked = mark_quarantine(df)
     accepted = marked.where(F.col("failed_field").isNull()).drop("failed_field")
     quarantined = marked.where(F.col("failed_field").isNotNull())
     return accepted, quarantined

@@ -7,26 +7,26 @@ repeat.  "Latest landing time wins" is associative and idempotent: the table
 does not depend on how lines are cut into batches, and merging a batch twice
 leaves the table as it was.
 
-Storage: Parquet partitioned by a hash bucket of ``order_id``.  A batch
-rewrites only the buckets it touches (dynamic partition overwrite), so the
-cost of a merge follows the batch's key spread, not the table's size.  The
-merged buckets are first written to a staging folder, because Spark cannot
-overwrite files that the same job reads.  The table folder is created by the
-run that starts it; merges only replace bucket folders written by that table.
+Storage: every merge appends the batch's latest line per key in a folder of
+its own, so what it writes grows with the batch and not with the table.
+Reading takes the latest line per key over all batches.  After a number of
+batches the table is compacted into a new generation of folders, which later
+merges append to; a generation counts once its compacted table is complete, so
+an interrupted compaction changes nothing.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.sources.order_lines import ORDER_LINES_SCHEMA
 from basketlab.workspace import child_names, path_exists
 
 KEY = ["order_id", "add_to_cart_order"]
-BUCKET = "key_bucket"
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order_by: str = "received_at") -> DataFrame:
@@ -41,84 +41,66 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order_by: str = "rec
     return df.groupBy(*key).agg(latest).select(*key, "row.*")
 
 
-def key_bucket(num_buckets: int, key: str = "order_id") -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(num_buckets)).cast("int")
-
-
 class KeyedTable:
-    """A current table of order lines, merged batch by batch."""
+    """A current table of order lines, merged batch by batch; opening an existing folder continues it."""
 
-    def __init__(self, spark: SparkSession, path: str, num_buckets: int, schema=ORDER_LINES_SCHEMA):
-        if path_exists(spark, path):
-            raise FileExistsError(f"{path} exists: a keyed table starts in a new folder")
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50, schema=ORDER_LINES_SCHEMA):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.num_buckets = num_buckets
+        self.compact_every = compact_every
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
-        self._version = 0
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/current"
+    def _generation(self) -> int:
+        """The last generation that starts from a complete table (0: the first, which starts empty)."""
+        numbers = [int(name.split("-")[1]) for name in child_names(self.spark, self.path) if name.startswith("generation-")]
+        complete = [n for n in numbers if path_exists(self.spark, f"{self._folder(n)}/compacted/_SUCCESS")]
+        return max(complete, default=0)
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation-{generation:06d}"
 
-    def _exists(self) -> bool:
-        return self._version > 0 and path_exists(self.spark, self.data_path)
+    def _batches(self, generation: int) -> list[str]:
+        """Completely written batches of a generation, the compacted table included."""
+        folder = self._folder(generation)
+        batches = [f"{folder}/{name}" for name in child_names(self.spark, folder)]
+        return [b for b in batches if path_exists(self.spark, f"{b}/_SUCCESS")]
 
     def read(self) -> DataFrame:
         """The current table (empty before the first merge)."""
-        if not self._exists():
+        batches = self._batches(self._generation())
+        if not batches:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.data_path).select(*self.columns)
+        return latest_per_key(self.spark.read.schema(self.schema).parquet(*batches)).select(*self.columns)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge one landed batch into the table.
-
-        The batch's latest line per key is written once, partitioned by key
-        bucket; its bucket folders name the buckets it touches.  Those stored
-        buckets are merged with it (latest landing time wins), staged, and
-        swapped in by dynamic partition overwrite; other buckets stay as they are.
-        """
-        self._version += 1
-        staging = f"{self.path}/staging/merge-{self._version:06d}"
-        incoming = latest_per_key(batch.select(*self.columns)).withColumn(BUCKET, key_bucket(self.num_buckets))
-        incoming.write.partitionBy(BUCKET).parquet(f"{staging}/incoming")
-        merged_path = f"{staging}/incoming"
-        touched = [int(n.split("=", 1)[1]) for n in child_names(self.spark, merged_path) if n.startswith(f"{BUCKET}=")]
-        if not touched:
-            return  # an empty batch changes nothing
-        if self._exists():
-            landed = self.spark.read.parquet(merged_path).select(*self.columns, BUCKET)
-            stored = (
-                self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched)).select(*self.columns, BUCKET)
-            )
-            merged = latest_per_key(stored.unionByName(landed), KEY + [BUCKET])
-            merged_path = f"{staging}/merged"
-            merged.select(*self.columns, BUCKET).write.partitionBy(BUCKET).parquet(merged_path)
-        (
-            self.spark.read.parquet(merged_path)
-            .select(*self.columns, BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.data_path)
-        )
-
-
-def landing_batches(lines: DataFrame, unit: str = "week", col: str = "received_at") -> tuple[DataFrame, list]:
-    """Tag lines with their landing batch (``day``, ``week`` or ``month``)."""
-    tagged = lines.withColumn("landing_batch", F.date_trunc(unit, F.col(col)))
-    batches = sorted(r[0] for r in tagged.select("landing_batch").distinct().collect())
-    return tagged, batches
-
-
-def upsert_batches(
-    spark: SparkSession, lines: DataFrame, table_dir: str, unit: str = "week", num_buckets: int | None = None
-) -> KeyedTable:
-    """Apply ``lines`` batch by batch, by landing ``unit``, to a new keyed table."""
-    buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = KeyedTable(spark, table_dir, buckets)
-    tagged, batches = landing_batches(lines, unit)
-    for b in batches:
-        table.merge(tagged.where(F.col("landing_batch") == F.lit(b)).drop("landing_batch"))
+        """Merge one landed batch into the table; merging it again changes nothing."""
+        generation = self._generation()
+        latest = latest_per_key(batch.select(*self.columns)).select(*self.columns)
+        latest.write.parquet(f"{self._folder(generation)}/batch-{uuid.uuid4().hex}")
+        if len(self._batches(generation)) > self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current table as the start of a new generation."""
+        numbers = [int(name.split("-")[1]) for name in child_names(self.spark, self.path) if name.startswith("generation-")]
+        self.read().write.parquet(f"{self._folder(max(numbers, default=0) + 1)}/compacted")
+
+
+def landing_batches(lines: DataFrame, unit: str = "week", col: str = "received_at") -> list[tuple]:
+    """``(start, end)`` of every landing ``unit`` (``day``, ``week`` or ``month``) that has lines."""
+    start = F.date_trunc(unit, F.col(col))
+    step = F.expr(f"interval 1 {unit}")
+    found = lines.select(start.alias("start")).distinct().select("start", (F.col("start") + step).alias("end"))
+    return sorted(tuple(r) for r in found.where("start IS NOT NULL").collect())
+
+
+def upsert_batches(spark: SparkSession, lines: DataFrame, table_dir: str, unit: str = "week") -> KeyedTable:
+    """Apply ``lines`` batch by batch, by landing ``unit``, to the keyed table in ``table_dir``.
+
+    Each batch reads a range of landing times, which reaches the scan.
+    """
+    table = KeyedTable(spark, table_dir)
+    for start, end in landing_batches(lines, unit):
+        table.merge(lines.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))))
     return table

@@ -99,6 +99,13 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hadoop_path).getLength()) if fs.exists(hadoop_path) else 0
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """Path, sizes and modification times of the files at ``path``: changes whenever the data do."""
+    hadoop_path, fs = _fs(spark, path)
+    files = [f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(hadoop_path)]
+    return "|".join(sorted(files))
+
+
 # Bytes of input per shuffle partition when sizing a job's shuffles.
 PARTITION_TARGET_BYTES = 256 * 1024 * 1024
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import evaluation as EV
 from basketlab.operators import stats as ST
+from basketlab.operators import baskets as B
+from basketlab.operators.stats import chi_square_report, chi_square_select
 from basketlab.plans import baskets as PB
 from basketlab.plans import evaluation as PE
 from basketlab.plans import stats as PS
@@ -97,3 +99,19 @@ ODD_CASES = [c for c in CASES if c[0] not in (PB.frequent_itemsets, PB.order_bas
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert assert_matches(job(spark, odd_dir), sql, odd_dir) > 0
+
+
+def test_top_rules_by_lift(spark):
+    # made-up baskets: a and b always together, c with d half of the time, e everywhere
+    rows = [["a", "b", "e"]] * 4 + [["c", "d", "e"]] * 3 + [["c", "e"]] * 3 + [["f", "g"]]
+    baskets = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "order_id long, products array<string>")
+    top = B.top_rules_by_lift(baskets, k=4, min_orders=3)
+    got = [(r.rank, r.antecedent, r.consequent, r.num_orders, r.confidence) for r in top.collect()]
+    assert got == [(1, ["a"], "b", 4, 1.0), (2, ["a", "e"], "b", 4, 1.0), (3, ["b"], "a", 4, 1.0), (4, ["b", "e"], "a", 4, 1.0)]
+    assert abs(top.first()["lift"] - 11 / 4) < 1e-12
+    assert B.top_rules_by_lift(baskets, min_orders=12).count() == 0
+
+
+def test_chi_square_of_no_lines(spark):
+    none = spark.createDataFrame([], "x int, reordered int")
+    assert chi_square_report(none, ["x"]).count() == 0 and chi_square_select(none, ["x"]).count() == 0

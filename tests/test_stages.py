@@ -67,17 +67,22 @@ def test_rerunning_a_batch_leaves_the_table_unchanged(spark, sf0001, scratch_dir
     from basketlab.sources.order_lines import load_order_lines
     from basketlab.sources.upsert import KeyedTable, landing_batches
 
-    tagged, batches = landing_batches(load_order_lines(spark, sf0001), "month")
-    table = KeyedTable(spark, f"{scratch_dir}/table", 4)
-    for b in batches[:2]:
-        table.merge(tagged.where(F.col("landing_batch") == b).drop("landing_batch"))
     from tests.oracle import normalise
 
+    lines = load_order_lines(spark, sf0001)
+    batches = [lines.where(F.col("received_at").between(*b)) for b in landing_batches(lines, "month")]
+    table = KeyedTable(spark, f"{scratch_dir}/table", compact_every=3)
+    for batch in batches[:2]:
+        table.merge(batch)
     before = normalise(table.read().collect())
-    table.merge(tagged.where(F.col("landing_batch") == batches[1]).drop("landing_batch"))
-    assert normalise(table.read().collect()) == before  # NaN-safe multiset comparison
-    with pytest.raises(FileExistsError):
-        KeyedTable(spark, f"{scratch_dir}/table", 4)
+    reopened = KeyedTable(spark, f"{scratch_dir}/table", compact_every=3)
+    reopened.merge(batches[1])
+    assert normalise(reopened.read().collect()) == before  # NaN-safe multiset comparison
+    reopened.merge(batches[2])
+    reopened.merge(batches[0])  # by now the table has been compacted
+    assert reopened._generation() > 0
+    merged = normalise(reopened.read().collect())
+    assert merged != before and normalise(KeyedTable(spark, f"{scratch_dir}/table").read().collect()) == merged
 
 
 def test_csv_ingest_quarantines_unreadable_fields(spark, scratch_dir):
@@ -105,6 +110,6 @@ def test_an_empty_batch_changes_nothing(spark, scratch_dir):
     from basketlab.sources.order_lines import ORDER_LINES_SCHEMA
     from basketlab.sources.upsert import KeyedTable
 
-    table = KeyedTable(spark, f"{scratch_dir}/table", 4)
+    table = KeyedTable(spark, f"{scratch_dir}/table")
     table.merge(spark.createDataFrame([], ORDER_LINES_SCHEMA))
     assert table.read().count() == 0
