@@ -119,7 +119,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
         n = -(-n // FAN_IN)
         tables = tables.repartition(n).mapInArrow(add, "counts binary")
     total = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
-    for row in tables.toLocalIterator():
+    for row in tables.collect():  # FAN_IN rows at most
         total += _unpacked(bytes(row.counts))
     return np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
 
