@@ -12,11 +12,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from basketlab.plans import baskets, evaluation, features, models, profiling, reports, sampling, stages, stats
+from basketlab.plans import baskets, evaluation, features, histories, models, profiling, reports, sampling, stages, stats
 from basketlab.streaming import jobs as streaming_jobs
 from basketlab.workspace import size_shuffle_partitions
 
-MODULES = [stages, reports, profiling, sampling, baskets, features, evaluation, stats, models, streaming_jobs]
+MODULES = [stages, reports, profiling, sampling, baskets, features, evaluation, stats, models, histories, streaming_jobs]
 
 
 def available_jobs() -> dict:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from basketlab.operators import histories as H
+from basketlab.operators import next_orders as N
 from basketlab.plans import histories as P
 from basketlab.sources.order_lines import DEPARTMENTS_SCHEMA, ORDER_LINES_SCHEMA, PRODUCTS_SCHEMA
 from tests.oracle import assert_matches
@@ -72,3 +75,34 @@ def test_no_lines(spark):
     none = spark.createDataFrame([], ORDER_LINES_SCHEMA)
     assert H.cohort_retention(none).count() == 0
     assert {r.violations for r in H.history_violations(none).collect()} == {0}
+
+
+def test_candidates_count_earlier_orders_only(spark):
+    lines = _lines(
+        spark,
+        (1, 1, 1, 7, 1, 0, 1, 3, None), (1, 1, 1, 7, 1, 0, 1, 3, None), (2, 1, 2, 7, 1, 1, 1, 4, 30.0),
+        (2, 1, 2, 8, 2, 0, 1, 4, 30.0), (3, 1, 4, 8, 1, 1, 1, 5, 30.0), (9, 2, 1, 7, 1, 0, 1, 3, None),
+    )
+    rows = N.purchase_candidates(lines).select("user_id", "target", "product_id", "times_bought", "last_bought", "bought").collect()
+    assert set(map(tuple, rows)) == {
+        (1, "training", 7, 1, 1, 1), (1, "latest", 7, 2, 2, 0), (1, "latest", 8, 1, 2, 1),
+        (1, "next", 7, 2, 2, None), (1, "next", 8, 2, 4, None), (2, "next", 7, 1, 1, None),
+    }
+    assert len(rows) == 6
+    none = N.purchase_candidates(lines.limit(0))
+    assert N.next_order_probabilities(none, N.fit_next_orders(none)).count() == 0
+
+
+def test_next_order_scores_rank_and_do_not_see_the_latest_order(spark, sf001):
+    scores = P.next_order_scores(spark, sf001)
+    latest = scores.where("target = 'latest'")
+    assert scores.where("probability IS NULL OR probability NOT BETWEEN 0 AND 1").isEmpty()
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="bought")
+    assert area.evaluate(latest.withColumn("bought", F.col("bought").cast("double"))) > 0.7
+    lines = P.clean(spark, sf001)
+    last = lines.groupBy("user_id").agg(F.max("order_number").alias("last"))
+    swapped = F.when(F.col("order_number") == F.col("last"), F.lit(24)).otherwise(F.col("product_id"))
+    changed = N.purchase_candidates(lines.join(last, "user_id").withColumn("product_id", swapped))
+    again = N.next_order_probabilities(changed, N.fit_next_orders(changed)).where("target = 'latest'")
+    both = latest.join(again.select("user_id", "product_id", F.col("probability").alias("other")), ["user_id", "product_id"], "full")
+    assert both.where("other IS NULL OR probability IS NULL OR abs(other - probability) > 1e-6").isEmpty()
