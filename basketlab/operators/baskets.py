@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketlab.workspace import materialize
 
@@ -113,6 +114,12 @@ def pair_affinity(basket_df: DataFrame, min_support: float = 0.01, items: str =
     )
 
 
+def _share(total: int, min_orders: int, min_support: float) -> float:
+    """The smallest support that stands for ``min_orders`` baskets and ``min_support``, clear of rounding."""
+    needed = max(math.ceil(min_support * total), min_orders, 1)
+    return min(1.0, (needed - 0.5) / max(total, 1))
+
+
 def top_rules_by_lift(
     basket_df: DataFrame, k: int = 5, min_orders: int = 20, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
 ) -> DataFrame:
@@ -125,9 +132,7 @@ def top_rules_by_lift(
     kept = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = kept.count()
-        # the smallest share that stands for the number of baskets, clear of rounding
-        needed = max(math.ceil(min_support * total), min_orders, 1)
-        model = fit_fp_growth(kept, min(1.0, (needed - 0.5) / max(total, 1)), min_confidence, items)
+        model = fit_fp_growth(kept, _share(total, min_orders, min_support), min_confidence, items)
         orders = F.round(F.col("support") * total).cast("long")
         rules = rules_of(model).withColumn("num_orders", orders)
         having_x = F.round(F.col("num_orders") / F.col("confidence"))
@@ -141,3 +146,30 @@ def top_rules_by_lift(
     rows = [(i + 1, r.antecedent, r.consequent, r.num_orders, r.confidence, r.lift) for i, r in enumerate(top)]
     schema = "rank int, antecedent array<string>, consequent string, num_orders bigint, confidence double, lift double"
     return basket_df.sparkSession.createDataFrame(rows, schema)
+
+
+def suggestions(
+    lines: DataFrame, min_orders: int = 20, min_support: float = 0.001, min_confidence: float = 0.5
+) -> DataFrame:
+    """Products that the basket rules add to each customer's latest order, most confident first.
+
+    A rule applies if the order has all of its antecedent and lacks its
+    consequent.  Rules are looked up by the rarest item of their antecedent,
+    so an order meets few that do not apply.
+    """
+    in_orders = materialize(baskets(lines))
+    model = fit_fp_growth(in_orders, _share(in_orders.count(), min_orders, min_support), min_confidence)
+    rules = materialize(rules_of(model))
+    items = in_orders.select(F.explode("products").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
+    keyed = rules.select("antecedent", "consequent", F.explode("antecedent").alias("item")).join(items, "item")
+    keyed = keyed.groupBy("antecedent", "consequent").agg(F.min_by("item", F.struct("orders", "item")).alias("item"))
+    rules = rules.join(keyed, ["antecedent", "consequent"])
+
+    latest = lines.groupBy("user_id").agg(F.max(F.struct("order_number", "order_id")).alias("latest"))
+    latest = latest.select("user_id", F.col("latest.order_id").alias("order_id")).join(in_orders, "order_id")
+    met = latest.select("user_id", "products", F.explode("products").alias("item")).join(rules, "item")
+    applies = (F.size(F.array_except("antecedent", "products")) == 0) & ~F.array_contains("products", F.col("consequent"))
+    best = met.where(applies).groupBy("user_id", F.col("consequent").alias("product_name"))
+    best = best.agg(F.max(F.struct("confidence", "lift")).alias("best")).select("user_id", "product_name", "best.*")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("confidence"), "product_name"))
+    return best.select("user_id", rank.alias("rank"), "product_name", "confidence", "lift")

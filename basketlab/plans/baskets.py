@@ -86,6 +86,11 @@ def top_basket_rules_by_lift(spark: SparkSession, data_dir: str, k: int = 5, min
     return B.top_rules_by_lift(B.baskets(clean(spark, data_dir)), k, min_orders)
 
 
+def cross_sell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to offer each customer: what the basket rules add to their latest order."""
+    return B.suggestions(clean(spark, data_dir).select("user_id", "order_id", "order_number", "product_name"))
+
+
 def department_affinity(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     """Which departments are bought together: for every pair of departments found
     together in at least 1% of orders (clean lines), the confidence, lift and
