@@ -191,6 +191,19 @@ def _similar(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
 
+def _close_prefixes(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(x, y)`` of groups that may be similar enough, given how many shingles their prefixes share.
+
+    What the prefix that ends first in the order shares with the other set lies
+    in the other prefix too, so only shingles behind it can add to the overlap.
+    """
+    x = leaders.select(F.col("group").alias("x"), F.col("n").alias("n_x"), F.col("prefix").alias("prefix_x"))
+    y = leaders.select(F.col("group").alias("y"), F.col("n").alias("n_y"), F.col("prefix").alias("prefix_y"))
+    behind = F.ceil(F.lit(percent) * F.greatest("n_x", "n_y") / 100) - 1
+    most = F.least("n_x", "n_y", F.size(F.array_intersect("prefix_x", "prefix_y")) + behind)
+    return pairs.join(x, "x").join(y, "y").where(_similar(most, F.col("n_x"), F.col("n_y"), percent)).select("x", "y")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
     pairs = materialize(pairs)
@@ -225,8 +238,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = materialize(members.select("group", "leader", "node", "n", F.when(F.col("node") == F.col("leader"), F.col("prefix")).alias("prefix")))
     listed = members.where("node = leader").select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
 
-    # Of the prefix shingles, those of two groups or more.  If one is the first that two sets
-    # share, their overlap consists of shared shingles from its place on: at most ``reach``.
+    # Of the prefix shingles, those of two groups or more.  If one is the first that two sets share, their
+    # overlap consists of shared shingles from its place on.  The prefix that ends first in the order shares
+    # nothing that lies behind the other one, so its ``reach`` is a bound, and the greater of both always is.
     common = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle")
     shared = F.count(F.lit(1)).over(Window.partitionBy("group").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0))
     reach = F.ceil(F.lit(percent) * F.col("n") / 100) - 1 + shared  # behind the prefix, and shared within it
@@ -235,6 +249,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Each group with the most central group that it meets, and members with their group's leader.
     hub = postings.groupBy("shingle").agg(F.min(F.struct((F.lit(1.0) - F.col("reach") / F.col("n")).alias("apart"), "group", "n", "reach")).alias("hub"))
     meets = postings.join(hub, "shingle").where(F.col("group") != F.col("hub.group"))
+    # The smaller reach may miss a similar hub, which costs a comparison below and no link.
     meets = meets.where(_similar(F.least("reach", "hub.reach"), F.col("n"), F.col("hub.n"), percent))
     stars = meets.groupBy("group").agg(F.min("hub").alias("hub")).select(F.col("group").alias("x"), F.col("hub.group").alias("y"))
     leaders = members.where("node = leader").select("group", "leader")
@@ -255,10 +270,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     a, b = lists.alias("a"), lists.alias("b")
     meeting = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
     apart = (F.col("a.low") != F.col("b.low")) | (F.col("a.high") != F.col("b.high")) | (F.col("a.low") != F.col("a.high"))
-    close = _similar(F.least("a.reach", "b.reach"), F.col("a.n"), F.col("b.n"), percent)
+    close = _similar(F.greatest("a.reach", "b.reach"), F.col("a.n"), F.col("b.n"), percent)
     outside = a.where((F.col("a.low") != F.col("a.main")) | (F.col("a.high") != F.col("a.main")))
     rest = outside.join(b, meeting & apart & close).select(F.least("a.group", "b.group").alias("x"), F.greatest("a.group", "b.group").alias("y"))
-    rest = rest.unionByName(spread.where("low <> high").select(F.col("group").alias("x"), F.col("group").alias("y"))).distinct()
+    rest = _close_prefixes(rest.distinct(), members.where("node = leader"), percent)
+    rest = rest.unionByName(spread.where("low <> high").select(F.col("group").alias("x"), F.col("group").alias("y")))
     of_x = placed.select(F.col("group").alias("x"), F.col("node").alias("a"), F.col("component").alias("c_a"))
     of_y = placed.select(F.col("group").alias("y"), F.col("node").alias("b"), F.col("component").alias("c_b"))
     pairs = rest.join(of_x, "x").join(of_y, "y").where("c_a <> c_b")

@@ -57,6 +57,23 @@ def test_components_equal_those_of_all_pairs(spark, odd_texts, width, percent, s
     assert found == brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
+def test_texts_with_a_passage_more_or_less(spark, width, percent):
+    rng = random.Random(width)
+    texts = []
+    for n in range(80, 140, 5):  # made-up words, so that every passage is rare
+        original = [f"w{rng.randrange(10**9)}" for _ in range(n)]
+        passage = [f"p{rng.randrange(10**9)}" for _ in range(n * (99 - percent) // 100)]
+        at = rng.randrange(1, n - len(passage))
+        changed = [original + passage, original[:at] + passage + original[at:], original[:at] + original[at + len(passage) :]]
+        texts += [" ".join(original), " ".join(changed[n // 5 % 3])]
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()
+    expected = brute_force(rows, width, percent)
+    assert len({group for _, group in expected.values()}) < len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
 def test_odd_tables(spark, documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
     assert near_duplicates(documents).count() == documents.count()
