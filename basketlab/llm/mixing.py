@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketlab.llm.row_ids import unique_ids
 from basketlab.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -137,13 +138,13 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     A piece keeps the white space of its document; one that is the whole
     document is its text unchanged.  ``n_chars``, where present, is the
-    piece's length.  Rows that repeat an id are told apart by their text's
-    size only; where both agree, each piece comes from one of them.
+    piece's length.  Rows whose ids are missing or repeat are documents of
+    their own.
     """
-    _, _, pieces = mix_sources(docs, weights, share, repeats, block_words)
+    rows, original = unique_ids(docs)
+    _, _, pieces = mix_sources(rows, weights, share, repeats, block_words)
     chosen = pieces.select("doc_id", F.col("source").alias("_source"), F.col("first_word").alias("_from"), F.col("n_words").alias("_count"))
-    unique = docs.dropDuplicates(["doc_id"])
-    joined = unique.join(chosen, "doc_id")
+    joined = rows.join(chosen, "doc_id").withColumn("doc_id", original("doc_id"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = joined.withColumn("_words", words)
     part = F.array_join(F.slice("_words", (F.col("_from") + 1).cast("int"), F.col("_count").cast("int")), "")

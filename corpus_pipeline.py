@@ -22,7 +22,8 @@ from basketlab.llm.byte_pairs import TokenColumns
 from basketlab.llm.learned import labelled_sample, score_column
 from basketlab.llm.mixing import mixed_texts
 from basketlab.llm.near_duplicates import near_duplicates
-from basketlab.workspace import materialize, run_dir, table_path
+from basketlab.llm.row_ids import unique_ids
+from basketlab.workspace import run_dir, table_path
 
 
 def _sample(spark: SparkSession, sf_dir: str, label: str):
@@ -46,14 +47,11 @@ def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, and every other document.
 
-    Of rows that repeat an id one stays.
+    Rows whose ids are missing or repeat are documents of their own.
     """
-    groups = materialize(near_duplicates(docs).select("doc_id", "component_id"))
-    removed = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(removed, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    rows, original = unique_ids(docs)
+    removed = near_duplicates(rows).where("doc_id <> component_id").select("doc_id")
+    return rows.join(removed, "doc_id", "left_anti").withColumn("doc_id", original("doc_id")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from basketlab.llm.components import connected_components
 from basketlab.llm.near_duplicates import near_duplicates
+from corpus_pipeline import remove_near_duplicates
 from tests.llm.conftest import WORDS
 
 
@@ -82,6 +83,23 @@ def test_odd_tables(spark, documents, no_documents):
     assert twice.where("component_id > doc_id").count() == 0
 
 
+def rows_with_odd_ids():
+    """Three texts, each with a near copy, under missing and repeated ids; made up for the tests."""
+    rng = random.Random(4)
+    texts = [[str(n) for n in rng.sample(range(10**6), 60)] for _ in range(3)]
+    whole, longer = [" ".join(t) for t in texts], [" ".join([*t, "more"]) for t in texts]
+    return [(None, whole[0]), (None, longer[0]), (7, whole[1]), (7, whole[2]), (8, longer[2]), (9, longer[1])]
+
+
+def test_one_text_of_each_group_stays_where_ids_are_missing_or_repeat(spark):
+    rows = rows_with_odd_ids()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = remove_near_duplicates(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    left = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(left) == 3 and set(rows[2:4]) < set(left) < set(rows)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, k) for k in range(101, 160)] + [(200, 200), (101, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
