@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from basketlab.llm.components import connected_components
+from basketlab.llm.row_ids import unique_ids
 from basketlab.llm.text_arrays import LOWER, WHITE, mix, pieces, span_hashes, word_spans
 from basketlab.operators.joins import join_checked
 from basketlab.workspace import materialize
@@ -173,9 +174,7 @@ def _sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, width: int)
 
     of = signatures.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     found = join_checked(docs.select("doc_id", "text"), materialize(of), "doc_id", max_rows=SMALL_SIDE_ROWS)
-    found = found.select("node", "n", "text").mapInArrow(distinct_sorted, "node binary, n long, hashes binary")
-    # an id may repeat with another text; only the text that belongs to the node has its size and digest
-    return found.where(F.length("hashes") == 8 * F.col("n"))
+    return found.select("node", "n", "text").mapInArrow(distinct_sorted, "node binary, n long, hashes binary")
 
 
 def _overlaps(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -225,9 +224,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shingles have a Jaccard similarity of at least ``percent`` / 100.
 
     A document without words, or with a NULL text, has no shingles and is
-    linked with nothing.  Each repeated row gets a row of its own.  Columns
+    linked with nothing.  Each repeated row gets a row of its own, and rows
+    whose ids are missing or repeat are compared by their own texts.  Columns
     other than ``doc_id`` and ``text`` are not read.
     """
+    docs, original = unique_ids(docs.select("doc_id", "text"))
     signatures = materialize(_signatures(docs, width, percent))
     classes = signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
@@ -284,4 +285,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     smallest = joined.join(classes, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = joined.join(smallest, "component").select("node", "component_id")
     labelled = signatures.join(classes, "node", "left").join(named, "node", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id"))
+    labelled = labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id"))
+    return labelled.select(original("doc_id").alias("doc_id"), "n_shingles", original("component_id").alias("component_id"))

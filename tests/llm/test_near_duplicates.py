@@ -100,6 +100,14 @@ def test_one_text_of_each_group_stays_where_ids_are_missing_or_repeat(spark):
     assert len(left) == 3 and set(rows[2:4]) < set(left) < set(rows)
 
 
+def test_near_copies_are_linked_where_ids_are_missing_or_repeat(spark):
+    rows = [*rows_with_odd_ids(), (10, rows_with_odd_ids()[0][1])]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [
+        (0, 56, 10), (0, 57, 10), (7, 56, 7), (7, 56, 7), (8, 57, 7), (9, 57, 7), (10, 56, 10),
+    ]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, k) for k in range(101, 160)] + [(200, 200), (101, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
