@@ -18,6 +18,7 @@ from basketlab.llm.learned import labelled_sample, score_column
 from basketlab.llm.license_notices import license_spans
 from basketlab.llm.mixing import mix_sources
 from basketlab.llm.near_duplicates import near_duplicates
+from basketlab.llm.row_ids import unique_ids
 from basketlab.llm.sharding import assign_shards
 from basketlab.workspace import table_path
 
@@ -103,14 +104,16 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
-    sized, targets, pieces = mix_sources(_table(spark, data_dir, "documents"))
+    docs, original = unique_ids(_table(spark, data_dir, "documents"))
+    sized, targets, pieces = mix_sources(docs)
     row = ["doc_id", "source", "start", "size"]
     pieces = pieces.select("doc_id", "source", "start", F.lit(None).cast("long").alias("size"), "n_words")
     rows = pieces.unionByName(sized.select(*row, F.lit(0).cast("long").alias("n_words")))
     # an empty document may begin where the next one does, hence the id in the key
     taken = rows.groupBy("doc_id", "source", "start").agg(F.max("size").alias("size"), F.sum("n_words").alias("taken"))
     targets = targets.withColumnRenamed("source", "s")
-    return taken.join(targets, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "size", "source_size", "target", "taken")
+    taken = taken.join(targets, F.col("source").eqNullSafe(F.col("s")))
+    return taken.select(original("doc_id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
