@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import quality_model, quality_rules, toxicity
+from basketlab.llm import language_id, quality_model, quality_rules, toxicity
 from basketlab.llm.byte_pairs import TokenColumns
 from basketlab.llm.fingerprints import compare_with_edits
 from basketlab.llm.learned import labelled_sample, score_column
@@ -23,6 +23,7 @@ from basketlab.llm.sharding import assign_shards
 from basketlab.workspace import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +56,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(docs, held_out, score_column(docs, model, quality_model.score_texts))
 
 
+def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The likeliest language of each document, from a model trained on three of four folds of the known languages.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    docs = _table(spark, data_dir, "documents")
+    held_out = fold(4) == 2
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as file:
+        vocabulary = language_id.read_vocabulary(file.readlines())
+    model = language_id.train(*language_id.language_sample(docs, ~held_out), vocabulary)
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language_id.predicted_language(docs, model).alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-identical texts that each document belongs to, at 90% of three-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), width=3, percent=90)
