@@ -12,6 +12,11 @@ join finds all links between different texts without comparing all pairs:
 * Bounds.  Prefix shingles that no other group has, or that come before the
   first one shared, cannot be part of an overlap.  They bound the similarity
   of a pair before its sets are read.
+* Parities.  Each set is summed up by 256 bits, each of which tells whether an
+  odd number of its shingles falls on it.  Every bit in which two sets differ
+  is caused by a shingle that only one of them has, so the bits bound the
+  similarity too.  Among the copies of one text, each edited in places of its
+  own, they leave few pairs but those that are similar.
 * Stars first.  Every group is compared with the most central group that it
   shares a shingle with.  Pairs already connected through such a star need no
   comparison, so a thousand copies of a text cost a thousand comparisons.
@@ -47,6 +52,7 @@ SKETCH_BITS = 21  # 8 MB of counts
 FAN_IN = 16  # tables of counts added up by one task
 SMALL_SIDE_ROWS = 200_000  # ids to look up, at some 50 bytes each, that are broadcast rather than shuffled with the texts
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+PARITIES = ["p0", "p1", "p2", "p3"]  # 64 bits each
 
 
 def shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,12 +132,12 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document the size of its set, a digest of the set, and its prefix, rarest shingles first."""
+    """Per document the size of its set, a digest and the parities of the set, and its prefix, rarest shingles first."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, parities = [], [], [], []
             for found, bounds in shingles(batch.column(1), width):
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     own = np.unique(found[a:b])
@@ -141,6 +147,8 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     shared = -(-percent * n // 100)
                     order = np.lexsort((own, counts.value[_slots(own)]))
                     prefixes.append(own[order[: n - shared + 1]] if n else own)
+                    odd = np.bincount((own & np.uint64(0xFF)).astype(np.int64), minlength=256) & 1
+                    parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             values = np.concatenate([np.empty(0, np.uint64), *prefixes]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -149,8 +157,9 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+                    *(pa.array(np.array(parities, dtype=np.int64).reshape(-1, len(PARITIES))[:, k]) for k in range(len(PARITIES))),
                 ],
-                ["doc_id", "n_shingles", "node", "prefix"],
+                ["doc_id", "n_shingles", "node", "prefix", *PARITIES],
             )
 
     schema = T.StructType(
@@ -159,6 +168,7 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             T.StructField("n_shingles", T.LongType()),
             T.StructField("node", T.BinaryType()),
             T.StructField("prefix", T.ArrayType(T.LongType())),
+            *(T.StructField(name, T.LongType()) for name in PARITIES),
         ]
     )
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
@@ -190,6 +200,12 @@ def _similar(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
 
+def _most_shared(n_a: Column, n_b: Column, parities_a: Column, parities_b: Column) -> Column:
+    """The greatest overlap that the parities of two sets allow; NULL parities allow any."""
+    differing = sum(F.bit_count(parities_a[name].bitwiseXOR(parities_b[name])) for name in PARITIES)
+    return F.floor((n_a + n_b - F.coalesce(differing, F.lit(0))) / 2)
+
+
 def _close_prefixes(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(x, y)`` of groups that may be similar enough, given how many shingles their prefixes share.
 
@@ -233,11 +249,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
     # Sets with the same prefix and size: looked up once, under a common number.
-    nodes = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), "prefix").dropDuplicates(["node"])
-    nodes = nodes.withColumn("group", F.xxhash64("prefix", "n"))
-    members = nodes.join(nodes.groupBy("group").agg(F.min("node").alias("leader")), "group")
-    members = materialize(members.select("group", "leader", "node", "n", F.when(F.col("node") == F.col("leader"), F.col("prefix")).alias("prefix")))
-    listed = members.where("node = leader").select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
+    nodes = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), "prefix", F.struct(*PARITIES).alias("parities"))
+    nodes = nodes.dropDuplicates(["node"]).withColumn("group", F.xxhash64("prefix", "n"))
+    groups = nodes.groupBy("group").agg(F.min("node").alias("leader"), (F.count(F.lit(1)) == 1).alias("alone"))
+    members = nodes.join(groups, "group").withColumn("prefix", F.when(F.col("node") == F.col("leader"), F.col("prefix")))
+    members = materialize(members.select("group", "leader", "alone", "node", "n", "prefix", "parities"))
+    leading = members.where("node = leader").select("group", "n", "prefix", F.when(F.col("alone"), F.col("parities")).alias("parities"))
+    listed = leading.select("group", "n", "parities", F.posexplode("prefix").alias("place", "shingle"))
 
     # Of the prefix shingles, those of two groups or more.  If one is the first that two sets share, their
     # overlap consists of shared shingles from its place on.  The prefix that ends first in the order shares
@@ -245,13 +263,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     common = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle")
     shared = F.count(F.lit(1)).over(Window.partitionBy("group").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0))
     reach = F.ceil(F.lit(percent) * F.col("n") / 100) - 1 + shared  # behind the prefix, and shared within it
-    postings = materialize(listed.join(common, "shingle").select("shingle", "group", "n", reach.alias("reach")))
+    left = (F.col("n") - F.col("place")).cast("long")  # shingles of the set from this place on
+    postings = materialize(listed.join(common, "shingle").select("shingle", "group", "n", "parities", reach.alias("reach"), left.alias("left")))
+
+    def close(a: str, b: str) -> Column:
+        """Whether two sets can be similar enough if their first common shingle is that of the postings ``a`` and ``b``."""
+        of_a, of_b = ({name: F.col(f"{x}{name}") for name in ("n", "reach", "left", "parities")} for x in (a, b))
+        most = F.least(F.greatest(of_a["reach"], of_b["reach"]), of_a["left"], of_b["left"], _most_shared(of_a["n"], of_b["n"], of_a["parities"], of_b["parities"]))
+        return _similar(most, of_a["n"], of_b["n"], percent)
 
     # Each group with the most central group that it meets, and members with their group's leader.
-    hub = postings.groupBy("shingle").agg(F.min(F.struct((F.lit(1.0) - F.col("reach") / F.col("n")).alias("apart"), "group", "n", "reach")).alias("hub"))
-    meets = postings.join(hub, "shingle").where(F.col("group") != F.col("hub.group"))
-    # The smaller reach may miss a similar hub, which costs a comparison below and no link.
-    meets = meets.where(_similar(F.least("reach", "hub.reach"), F.col("n"), F.col("hub.n"), percent))
+    central = F.struct((F.lit(1.0) - F.col("reach") / F.col("n")).alias("apart"), "group", "n", "reach", "left", "parities")
+    hub = postings.groupBy("shingle").agg(F.min(central).alias("hub"))
+    meets = postings.join(hub, "shingle").where((F.col("group") != F.col("hub.group")) & close("", "hub."))
     stars = meets.groupBy("group").agg(F.min("hub").alias("hub")).select(F.col("group").alias("x"), F.col("hub.group").alias("y"))
     leaders = members.where("node = leader").select("group", "leader")
     stars = stars.join(leaders.select(F.col("group").alias("x"), F.col("leader").alias("a")), "x")
@@ -262,8 +286,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # All other candidates, where two components meet.
     met = postings.select("group").union(several.select("group")).distinct()
-    placed = members.select("group", "node").join(met, "group", "left_semi").join(near, "node", "left")
-    placed = materialize(placed.select("node", "group", F.coalesce("component", "node").alias("component")))
+    placed = members.select("group", "node", "n", "parities").join(met, "group", "left_semi").join(near, "node", "left")
+    placed = materialize(placed.select("node", "group", "n", "parities", F.coalesce("component", "node").alias("component")))
     spread = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = postings.join(spread, "group")
     main = lists.groupBy("shingle").agg(F.min("low").alias("main_low"), F.max("high").alias("main_high"), F.max_by("low", F.col("reach") / F.col("n")).alias("main"))
@@ -271,15 +295,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     a, b = lists.alias("a"), lists.alias("b")
     meeting = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
     apart = (F.col("a.low") != F.col("b.low")) | (F.col("a.high") != F.col("b.high")) | (F.col("a.low") != F.col("a.high"))
-    close = _similar(F.greatest("a.reach", "b.reach"), F.col("a.n"), F.col("b.n"), percent)
     outside = a.where((F.col("a.low") != F.col("a.main")) | (F.col("a.high") != F.col("a.main")))
-    rest = outside.join(b, meeting & apart & close).select(F.least("a.group", "b.group").alias("x"), F.greatest("a.group", "b.group").alias("y"))
-    rest = _close_prefixes(rest.distinct(), members.where("node = leader"), percent)
+    rest = outside.join(b, meeting & apart & close("a.", "b.")).select(F.least("a.group", "b.group").alias("x"), F.greatest("a.group", "b.group").alias("y"))
+    rest = _close_prefixes(rest.distinct(), leading, percent)
     rest = rest.unionByName(spread.where("low <> high").select(F.col("group").alias("x"), F.col("group").alias("y")))
-    of_x = placed.select(F.col("group").alias("x"), F.col("node").alias("a"), F.col("component").alias("c_a"))
-    of_y = placed.select(F.col("group").alias("y"), F.col("node").alias("b"), F.col("component").alias("c_b"))
-    pairs = rest.join(of_x, "x").join(of_y, "y").where("c_a <> c_b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    of_x = placed.select(F.col("group").alias("x"), *(F.col(name).alias(f"{name}_a") for name in ("node", "n", "parities", "component")))
+    of_y = placed.select(F.col("group").alias("y"), *(F.col(name).alias(f"{name}_b") for name in ("node", "n", "parities", "component")))
+    most = _most_shared(F.col("n_a"), F.col("n_b"), F.col("parities_a"), F.col("parities_b"))
+    may_link = (F.col("component_a") != F.col("component_b")) & _similar(most, F.col("n_a"), F.col("n_b"), percent)
+    pairs = rest.join(of_x, "x").join(of_y, (rest["y"] == of_y["y"]) & may_link)
+    pairs = pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
     joined = connected_components(found.unionByName(_linked(pairs, docs, signatures, width, percent)))
 
     smallest = joined.join(classes, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
