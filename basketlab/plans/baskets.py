@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators import baskets as B
+from basketlab.operators import communities
 from basketlab.plans.common import clean, with_stages
 from basketlab.workspace import run_dir
 
@@ -113,3 +114,9 @@ SELECT pair.a AS antecedent, pair.b AS consequent, CAST(pair.freq AS DOUBLE) / s
 FROM pair JOIN single sa ON sa.department = pair.a JOIN single sb ON sb.department = pair.b
 WHERE pair.freq >= (SELECT m FROM nb)
 """)
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product groups divided into communities that are bought together, to arrange
+    shop pages and bundles."""
+    return communities.product_communities(clean(spark, data_dir).select("order_id", "product_id"))

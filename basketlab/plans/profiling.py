@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators import profiling as PR
+from basketlab.operators.drift import weekly_drift
 from basketlab.operators.stages import MODEL_FEATURES
 from basketlab.plans.common import clean, enriched, raw, with_stages
 from basketlab.sources.order_lines import ALL_COLUMNS, SOURCE_COLUMNS
@@ -267,3 +268,42 @@ CORRELATION_MATRIX_SQL = with_stages(
         ]
     )
 )
+
+
+DRIFT_COLUMNS = ["department_id", "order_number", "add_to_cart_order", "order_hour_of_day", "days_since_prior_order", "order_dow"]
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of every model input moved from one landing week to
+    the next, to notice a changed feed before models use it."""
+    found = weekly_drift(raw(spark, data_dir), DRIFT_COLUMNS)
+    return found.select("week", "column_name", "num_rows", "previous_rows", "drift")
+
+
+def _feed_drift_sql() -> str:
+    values = " UNION ALL ".join(
+        f"SELECT week, '{c}' AS column_name, CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS value FROM landed"
+        for c in DRIFT_COLUMNS
+    )
+    return f"""
+WITH landed AS (
+  SELECT *, CAST(date_trunc('week', CAST(received_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS DATE) AS week FROM order_lines),
+weeks AS (
+  SELECT week, count(*) AS num_rows, lag(week) OVER (ORDER BY week) AS previous, lag(count(*)) OVER (ORDER BY week) AS previous_rows
+  FROM landed GROUP BY week),
+counted AS (
+  SELECT week, column_name, coalesce(value, -1e300) AS value, count(*) AS n FROM ({values}) GROUP BY 1, 2, 3),
+cuts AS (
+  SELECT DISTINCT w.week, w.previous, w.num_rows, w.previous_rows, c.column_name, c.value
+  FROM weeks w JOIN counted c ON c.week IN (w.week, w.previous) WHERE w.previous IS NOT NULL),
+shares AS (
+  SELECT u.week, u.column_name, u.num_rows, u.previous_rows, u.value,
+         coalesce(sum(c.n) FILTER (WHERE c.week = u.week), 0) / u.num_rows AS now,
+         coalesce(sum(c.n) FILTER (WHERE c.week = u.previous), 0) / u.previous_rows AS before
+  FROM cuts u JOIN counted c ON c.column_name = u.column_name AND c.value <= u.value AND c.week IN (u.week, u.previous)
+  GROUP BY u.week, u.column_name, u.num_rows, u.previous_rows, u.value)
+SELECT week, column_name, num_rows, previous_rows, max(abs(now - before)) AS drift FROM shares GROUP BY 1, 2, 3, 4
+"""
+
+
+FEED_DRIFT_REPORT_SQL = _feed_drift_sql()

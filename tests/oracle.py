@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("order_lines", "products", "departments")
+TABLES = ("order_lines", "products", "departments", "events")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
