@@ -12,11 +12,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from basketlab.plans import baskets, evaluation, features, histories, models, profiling, reports, sampling, stages, stats
+from basketlab.plans import baskets, customers, evaluation, features, histories, models, profiling, reports, sampling, stages, stats, visits
+from basketlab.streaming import alerts, sessions
 from basketlab.streaming import jobs as streaming_jobs
 from basketlab.workspace import size_shuffle_partitions
 
-MODULES = [stages, reports, profiling, sampling, baskets, features, evaluation, stats, models, histories, streaming_jobs]
+MODULES = [stages, reports, profiling, sampling, baskets, features, evaluation, stats, models, histories, customers, visits, streaming_jobs, alerts, sessions]
 
 
 def available_jobs() -> dict:
