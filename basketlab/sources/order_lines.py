@@ -142,6 +142,12 @@ def mark_quarantine(df: DataFrame) -> DataFrame:
     return typed.withColumn("failed_field", F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS]))
 
 
+def tag_status(df: DataFrame) -> DataFrame:
+    """Typed lines with ``failed_field`` and a ``status``: ``accepted`` or ``quarantined``."""
+    status = F.when(F.col("failed_field").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    return mark_quarantine(df).withColumn("status", status)
+
+
 def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into (accepted, quarantined).
 

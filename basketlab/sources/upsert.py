@@ -1,32 +1,24 @@
-"""Keyed upsert of landed batches into a current order-line table.
-
-A line is identified by ``(order_id, add_to_cart_order)``.  A landed line
-inserts its key if it is new and replaces the stored line when its landing
-time is later or equal, so re-sent and late lines replace rather than
-repeat.  "Latest landing time wins" is associative and idempotent: the table
-does not depend on how lines are cut into batches, and merging a batch twice
-leaves the table as it was.
-
-Storage: every merge appends the batch's latest line per key in a folder of
-its own, so what it writes grows with the batch and not with the table.
-Reading takes the latest line per key over all batches.  After a number of
-batches the table is compacted into a new generation of folders, which later
-merges append to; a generation counts once its compacted table is complete, so
-an interrupted compaction changes nothing.  One writer at a time is assumed.
+"""Current order lines from landed batches.
+
+A line is identified by ``(order_id, add_to_cart_order)``, and of all lines
+with the same key the one that landed last counts.  Batches are appended as
+plain Parquet, partitioned by landing period, and the current table is one
+aggregation over them.  "Latest landing time wins" does not depend on how
+lines are cut into batches or on their order, and a batch that is merged
+twice changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.sources.order_lines import ORDER_LINES_SCHEMA
-from basketlab.workspace import child_names, path_exists
+from basketlab.sources.order_lines import ALL_COLUMNS, ORDER_LINES_SCHEMA
 
 KEY = ["order_id", "add_to_cart_order"]
+PERIOD = "landed"
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order_by: str = "received_at") -> DataFrame:
@@ -41,66 +33,12 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order_by: str = "rec
     return df.groupBy(*key).agg(latest).select(*key, "row.*")
 
 
-class KeyedTable:
-    """A current table of order lines, merged batch by batch; opening an existing folder continues it."""
-
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50, schema=ORDER_LINES_SCHEMA):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.compact_every = compact_every
-        self.schema = schema
-        self.columns = [f.name for f in schema.fields]
-
-    def _generation(self) -> int:
-        """The last generation that starts from a complete table (0: the first, which starts empty)."""
-        numbers = [int(name.split("-")[1]) for name in child_names(self.spark, self.path) if name.startswith("generation-")]
-        complete = [n for n in numbers if path_exists(self.spark, f"{self._folder(n)}/compacted/_SUCCESS")]
-        return max(complete, default=0)
-
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/generation-{generation:06d}"
-
-    def _batches(self, generation: int) -> list[str]:
-        """Completely written batches of a generation, the compacted table included."""
-        folder = self._folder(generation)
-        batches = [f"{folder}/{name}" for name in child_names(self.spark, folder)]
-        return [b for b in batches if path_exists(self.spark, f"{b}/_SUCCESS")]
-
-    def read(self) -> DataFrame:
-        """The current table (empty before the first merge)."""
-        batches = self._batches(self._generation())
-        if not batches:
-            return self.spark.createDataFrame([], self.schema)
-        return latest_per_key(self.spark.read.schema(self.schema).parquet(*batches)).select(*self.columns)
+def merge_lines(batch: DataFrame, path: str, unit: str = "week") -> None:
+    """Merge landed lines into the table at ``path``; any number of landing periods at once."""
+    period = F.to_date(F.date_trunc(unit, "received_at"))
+    batch.select(*ALL_COLUMNS, period.alias(PERIOD)).write.mode("append").partitionBy(PERIOD).parquet(path)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one landed batch into the table; merging it again changes nothing."""
-        generation = self._generation()
-        latest = latest_per_key(batch.select(*self.columns)).select(*self.columns)
-        latest.write.parquet(f"{self._folder(generation)}/batch-{uuid.uuid4().hex}")
-        if len(self._batches(generation)) > self.compact_every:
-            self.compact()
 
-    def compact(self) -> None:
-        """Write the current table as the start of a new generation."""
-        numbers = [int(name.split("-")[1]) for name in child_names(self.spark, self.path) if name.startswith("generation-")]
-        self.read().write.parquet(f"{self._folder(max(numbers, default=0) + 1)}/compacted")
-
-
-def landing_batches(lines: DataFrame, unit: str = "week", col: str = "received_at") -> list[tuple]:
-    """``(start, end)`` of every landing ``unit`` (``day``, ``week`` or ``month``) that has lines."""
-    start = F.date_trunc(unit, F.col(col))
-    step = F.expr(f"interval 1 {unit}")
-    found = lines.select(start.alias("start")).distinct().select("start", (F.col("start") + step).alias("end"))
-    return sorted(tuple(r) for r in found.where("start IS NOT NULL").collect())
-
-
-def upsert_batches(spark: SparkSession, lines: DataFrame, table_dir: str, unit: str = "week") -> KeyedTable:
-    """Apply ``lines`` batch by batch, by landing ``unit``, to the keyed table in ``table_dir``.
-
-    Each batch reads a range of landing times, which reaches the scan.
-    """
-    table = KeyedTable(spark, table_dir)
-    for start, end in landing_batches(lines, unit):
-        table.merge(lines.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))))
-    return table
+def current_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The line that landed last for every key of the table at ``path``."""
+    return latest_per_key(spark.read.schema(ORDER_LINES_SCHEMA).parquet(path)).select(*ALL_COLUMNS)

@@ -64,25 +64,26 @@ def test_quarantine_names_first_failing_field(spark):
 def test_rerunning_a_batch_leaves_the_table_unchanged(spark, sf0001, scratch_dir):
     from pyspark.sql import functions as F
 
-    from basketlab.sources.order_lines import load_order_lines
-    from basketlab.sources.upsert import KeyedTable, landing_batches
-
+    from basketlab.sources.order_lines import ORDER_LINES_SCHEMA, load_order_lines
+    from basketlab.sources.upsert import current_lines, merge_lines
     from tests.oracle import normalise
 
-    lines = load_order_lines(spark, sf0001)
-    batches = [lines.where(F.col("received_at").between(*b)) for b in landing_batches(lines, "month")]
-    table = KeyedTable(spark, f"{scratch_dir}/table", compact_every=3)
-    for batch in batches[:2]:
-        table.merge(batch)
-    before = normalise(table.read().collect())
-    reopened = KeyedTable(spark, f"{scratch_dir}/table", compact_every=3)
-    reopened.merge(batches[1])
-    assert normalise(reopened.read().collect()) == before  # NaN-safe multiset comparison
-    reopened.merge(batches[2])
-    reopened.merge(batches[0])  # by now the table has been compacted
-    assert reopened._generation() > 0
-    merged = normalise(reopened.read().collect())
-    assert merged != before and normalise(KeyedTable(spark, f"{scratch_dir}/table").read().collect()) == merged
+    lines, path = load_order_lines(spark, sf0001), f"{scratch_dir}/table"
+    early, late = (lines.where(F.month("received_at") % 2 == k) for k in (1, 0))
+    merge_lines(early, path)
+    before = normalise(current_lines(spark, path).collect())  # NaN-safe multiset comparison
+    merge_lines(early, path)
+    merge_lines(spark.createDataFrame([], ORDER_LINES_SCHEMA), path)
+    assert normalise(current_lines(spark, path).collect()) == before
+    merge_lines(late, path, "day")
+    assert assert_matches(current_lines(spark, path).select(*P.UPSERT_COLUMNS), P.UPSERT_ORDER_LINES_SQL, sf0001) > 0
+
+
+def test_csv_and_parquet_exports_give_the_same_table(spark, odd_dir, scratch_dir):
+    from basketlab.sources.order_lines import load_order_lines, write_csv
+
+    write_csv(load_order_lines(spark, odd_dir), f"{scratch_dir}/order_lines.csv")
+    assert assert_matches(P.ingest_order_lines(spark, scratch_dir), P.INGEST_ORDER_LINES_SQL, odd_dir) > 0
 
 
 def test_csv_ingest_quarantines_unreadable_fields(spark, scratch_dir):
@@ -104,12 +105,3 @@ def test_csv_ingest_quarantines_unreadable_fields(spark, scratch_dir):
     assert len(good) == 1 and good[0].product_name == " spiced tea " and good[0].days_since_prior_order == 7.5
     assert good[0].received_at.microsecond == 1
     assert sorted((r.order_id, r.failed_field) for r in quarantine.collect()) == [(8, "order_dow"), (9, "add_to_cart_order")]
-
-
-def test_an_empty_batch_changes_nothing(spark, scratch_dir):
-    from basketlab.sources.order_lines import ORDER_LINES_SCHEMA
-    from basketlab.sources.upsert import KeyedTable
-
-    table = KeyedTable(spark, f"{scratch_dir}/table")
-    table.merge(spark.createDataFrame([], ORDER_LINES_SCHEMA))
-    assert table.read().count() == 0
