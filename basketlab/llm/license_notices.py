@@ -12,6 +12,7 @@ non-ASCII characters, with A-Z in lower case.
 
 from __future__ import annotations
 
+from bisect import bisect, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -44,6 +45,18 @@ NOTICES = (
     Notice("mozilla public license", "mpl", 3),
     Notice("creative commons attribution", "cc-by", 3),
     Notice("all rights reserved", "reserved", 2),
+    Notice("gnu lesser general public license", "lgpl", 3),
+    Notice("gnu affero general public license", "agpl", 3),
+    Notice("eclipse public license", "epl", 2),
+    Notice("boost software license", "boost", 2),
+    Notice("isc license", "isc"),
+    Notice("cc0 1 0 universal", "cc0", 1),
+    Notice("spdx license identifier", "spdx", 2),
+    # sentences that open the texts of the licenses themselves
+    Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 5),
+    Notice("redistribution and use in source and binary forms", "bsd", 4),
+    Notice("this program is free software you can redistribute it and or modify it", "gpl", 5),
+    Notice("this is free and unencumbered software released into the public domain", "unlicense", 5),
 )
 
 SPANS = T.ArrayType(
@@ -79,34 +92,45 @@ def _places(text: bytes, piece: bytes) -> Iterator[int]:
         at = text.find(piece, at + 1)
 
 
+def _match_between(text: bytes, pattern: regex.Pattern, low: int, high: int) -> tuple[int, int, int] | None:
+    """``(start, end, errors)`` of the best match in ``text[low:high]``."""
+    while low < high and text[low] & 0xC0 == 0x80:  # the rest of a character that begins before
+        low += 1
+    window = text[low:high].decode("utf-8", "ignore")
+    match = pattern.search(window)
+    if not match:
+        return None
+    start = low + len(window[: match.start()].encode("utf-8"))
+    return start, start + len(match.group().encode("utf-8")), sum(match.fuzzy_counts)
+
+
 def find_notices(text: bytes, notices: Sequence[Notice]) -> list[tuple[str, int, int, int, int]]:
     """``(notice index, start, end, errors)`` of every notice in words separated and surrounded by single spaces.
 
-    Notices without errors are all reported.  An occurrence with errors is
-    reported once, and not where it touches one without.
+    Notices without errors are all reported.  Those with errors are searched
+    for between the others, from left to right, and do not overlap them or
+    each other.
     """
     found = []
     for k, notice in enumerate(notices):
         whole = notice.words.encode("utf-8")
-        taken = [(at + 1, at + 1 + len(whole)) for at in _places(text, b" " + whole + b" ")]
-        found += [(k, a, b, 0) for a, b in taken]
+        exact = [(at + 1, at + 1 + len(whole)) for at in _places(text, b" " + whole + b" ")]
+        found += [(k, a, b, 0) for a, b in exact]
         if not notice.errors:
             continue
+        taken = [(0, 0), *exact, (len(text), len(text))]  # in order, so that only neighbours need a look
         pieces, pattern = _search(notice)
-        for piece, offset in pieces:
-            for at in _places(text, piece):
-                low = max(0, at - offset - notice.errors - 1)
-                high = at - offset + len(whole) + notice.errors + 1
-                if any(a < high - 1 and low + 1 < b for a, b in taken):
-                    continue
-                # whole characters only: the window may begin or end within one
-                window = text[low:high].decode("utf-8", "ignore")
-                match = pattern.search(window)
-                if match:
-                    start = low + text[low:high].find(match.group().encode("utf-8"))
-                    end = start + len(match.group().encode("utf-8"))
-                    taken.append((start, end))
-                    found.append((k, start, end, sum(match.fuzzy_counts)))
+        slack = 4 * notice.errors + 1  # an error may be a character of four bytes
+        for at, offset in sorted({(at, offset) for piece, offset in pieces for at in _places(text, piece)}):
+            after = bisect(taken, (at, len(text)))
+            if at < taken[after - 1][1]:
+                continue
+            low = max(taken[after - 1][1], at - offset - slack)
+            high = min(taken[after][0], at - offset + len(whole) + slack)
+            match = _match_between(text, pattern, low, high)
+            if match:
+                insort(taken, match[:2])
+                found.append((k, *match))
     return sorted(found, key=lambda f: (f[1], f[0]))
 
 
@@ -125,16 +149,18 @@ def license_spans(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
         for value in texts:
             words = (value.as_py() or "").encode("utf-8").translate(_WORDS_ONLY).split()
             text = b" " + b" ".join(words) + b" "
+            found = find_notices(text, notices)
+            spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == SPACE) if found else None
             spans = [
                 {
                     "label": notices[k].label,
                     "notice": notices[k].words,
-                    "first_word": text.count(b" ", 0, start) - 1,
-                    "n_words": text.count(b" ", start, end) + 1,
+                    "first_word": int(np.searchsorted(spaces, start)) - 1,
+                    "n_words": int(np.searchsorted(spaces, end) - np.searchsorted(spaces, start)) + 1,
                     "errors": errors,
                     "found": text[start:end].decode("utf-8"),
                 }
-                for k, start, end, errors in find_notices(text, notices)
+                for k, start, end, errors in found
             ]
             rows.append({"words": len(words), "spans": spans})
         return pa.array(rows, returned)

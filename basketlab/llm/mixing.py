@@ -5,7 +5,7 @@ length.  A source's target says how many of its words the mix takes.  That
 gives a number of slots, one block each; every slot draws an output shard, so
 the sources' counts in a shard are a multinomial draw given the totals.  A
 pseudorandom permutation of the source's block numbers tells which block fills
-a slot, pass after pass when a source is used more than once, and blocks are
+a slot (each of its rounds pairs up all numbers and swaps about half the pairs), pass after pass when a source is used more than once, and blocks are
 joined to slots by number.  The last slot takes only what is missing to the
 target.
 
@@ -18,11 +18,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketlab.llm.row_ids import unique_ids
+from basketlab.llm.row_ids import free_name, unique_ids
 from basketlab.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,8 +30,7 @@ BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
 _CHUNK = 4096  # slots that one row expands to
 
-# Primes above any block number; a step by one of them visits every block once.
-_STEPS = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549)
+ROUNDS = 24  # of the permutation of block numbers
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2) -> DataFrame:
@@ -76,6 +75,21 @@ def _placed(sized: DataFrame) -> DataFrame:
     return joined.select("doc_id", "source", "size", (F.col("offset") + F.col("within")).alias("start"))
 
 
+def permuted(number: Column, count: Column, *key: str | Column) -> Column:
+    """A pseudorandom permutation of the numbers from 0 to ``count - 1``, another one for every ``key``.
+
+    Each round pairs every number with the one that adds up with it to a
+    drawn sum (modulo ``count``), and a draw for the pair tells whether the two
+    change places.  So every round is a permutation, whatever ``count`` is.
+    """
+
+    def swapped(x: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*key, turn), count) - x, count)
+        return F.when(F.xxhash64(*key, turn, F.greatest(x, other)) % 2 == 0, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), number.cast("long"), swapped)
+
+
 def _slots(targets: DataFrame, block_words: int) -> DataFrame:
     """``(source, pass, block, shard, words)``: every slot of the mix and the block that fills it.
 
@@ -97,14 +111,11 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
     chunks = passes.withColumn("from", F.explode(F.expr(f"sequence(0L, slots - 1, {_CHUNK}L)")))
     chunks = chunks.repartition("source", "pass", "from")
     slots = chunks.withColumn("slot", F.explode(F.expr(f"sequence(from, least(slots, from + {_CHUNK}L) - 1)")))
-    draw = F.xxhash64("source", "pass")
-    step = F.element_at(F.array(*[F.lit(s) for s in _STEPS]), (F.pmod(draw, F.lit(len(_STEPS))) + 1).cast("int"))
     whole = F.greatest(F.col("blocks") - 1, F.lit(1))
-    permuted = F.pmod(F.pmod(step, whole) * F.col("slot") + F.pmod(F.shiftright(draw, 8), whole), whole)
     return slots.select(
         "source",
         "pass",
-        F.when(F.col("slot") < F.col("blocks") - 1, permuted).otherwise(F.col("slot")).alias("block"),
+        F.when(F.col("slot") < F.col("blocks") - 1, permuted(F.col("slot"), whole, "source", "pass")).otherwise(F.col("slot")).alias("block"),
         F.pmod(F.xxhash64("source", "pass", "slot"), F.col("shards")).alias("shard"),
         F.least(F.lit(block_words), F.col("wanted") - F.col("slot") * block_words).alias("words"),
     )
@@ -143,12 +154,16 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """
     rows, original = unique_ids(docs)
     _, _, pieces = mix_sources(rows, weights, share, repeats, block_words)
-    chosen = pieces.select("doc_id", F.col("source").alias("_source"), F.col("first_word").alias("_from"), F.col("n_words").alias("_count"))
-    joined = rows.join(chosen, "doc_id").withColumn("doc_id", original("doc_id"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = joined.withColumn("_words", words)
-    part = F.array_join(F.slice("_words", (F.col("_from") + 1).cast("int"), F.col("_count").cast("int")), "")
-    cut = cut.withColumn("text", F.when((F.col("_from") == 0) & (F.col("_count") == F.size("_words")), F.col("text")).otherwise(part))
+    chosen = free_name(docs, "pieces")
+    joined = rows.join(pieces.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias(chosen)), "doc_id")
+    # a word with the white space before it, and the last one also with what follows
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"), F.lit(0))
+
+    def cut(words: Column) -> Column:
+        return F.transform(chosen, lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), ""))
+
+    texts = F.explode(F.transform(F.array(words), cut)[0])  # each text is split once, however many pieces it gives
+    mixed = joined.select(*(texts.alias("text") if c == "text" else original(c).alias(c) if c == "doc_id" else c for c in docs.columns))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed

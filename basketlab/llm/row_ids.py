@@ -1,4 +1,4 @@
-"""Ids that tell all rows of a table of documents apart."""
+"""Ids that tell all rows of a table of documents apart, and names that its columns leave free."""
 
 from __future__ import annotations
 
@@ -29,3 +29,10 @@ def unique_ids(docs: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
     folder = run_dir(docs.sparkSession, "rows")
     docs.withColumn("doc_id", extended).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder), lambda name: F.col(name)["id"]
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``docs`` has a column of that name already."""
+    while name.lower() in {column.lower() for column in docs.columns}:
+        name += "_"
+    return name

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketlab.llm.row_ids import free_name
+
 RACKS_PER_REGION = 3
 SHARDS_PER_RACK = 4
 
@@ -59,13 +61,13 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     of the table's size, so no task sorts a whole shard.
     """
     parts = 1 + math.isqrt(docs.count()) // 8
-    part = F.pmod(F.xxhash64(F.lit("slot"), "doc_id"), F.lit(parts))
-    placed = docs.withColumns({"shard": shard_of(F.col("doc_id"), shards), "_part": part})
-    counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("doc_id")) - 1
-    numbered = placed.withColumn("_within", within).join(offsets, ["shard", "_part"])
-    return numbered.withColumns(
-        {"slot": (F.col("_before") + F.col("_within")).cast("long"), "grown_shard": shard_of(F.col("doc_id"), shards + 1)}
-    ).drop("_part", "_before", "_within")
+    part, rows, before, within = (free_name(docs, name) for name in ("part", "rows", "before", "within"))
+    drawn = F.pmod(F.xxhash64(F.lit("slot"), "doc_id"), F.lit(parts))
+    placed = docs.withColumns({"shard": shard_of(F.col("doc_id"), shards), part: drawn})
+    counts = placed.groupBy("shard", part).agg(F.count(F.lit(1)).alias(rows))
+    earlier = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", part, F.coalesce(F.sum(rows).over(earlier), F.lit(0)).alias(before))
+    place = F.row_number().over(Window.partitionBy("shard", part).orderBy("doc_id")) - 1
+    numbered = placed.withColumn(within, place).join(offsets, ["shard", part])
+    slot = (F.col(before) + F.col(within)).cast("long")
+    return numbered.withColumns({"slot": slot, "grown_shard": shard_of(F.col("doc_id"), shards + 1)}).drop(part, before, within)

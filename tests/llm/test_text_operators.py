@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -37,6 +38,17 @@ def test_license_spans(spark, documents, no_documents):
     assert license_notices.license_spans(no_documents).count() == 0
 
 
+def test_neighbouring_and_repeated_notices():
+    find = lambda text, *notices: license_notices.find_notices(f" {text} ".encode(), notices or license_notices.NOTICES)
+    apache = license_notices.Notice("apache license", "apache", 2)
+    assert find("apache license apache lisense apache license", apache) == [(0, 1, 15, 0), (0, 16, 30, 1), (0, 31, 45, 0)]
+    assert [f[3] for f in find("apach€ license apache lisénse", apache)] == [1, 2]
+    assert [license_notices.NOTICES[f[0]].label for f in find("permission is hereby grantd free of charge to any person obtaining a copy")] == ["mit"]
+    started = time.perf_counter()
+    many = find(" ".join(["apache license apache lisense"] * 4000), apache)
+    assert len(many) == 8000 and time.perf_counter() - started < 20
+
+
 def measures(text):
     text = text or ""
     words = re.findall(SPACED_WORD, text)
@@ -59,6 +71,7 @@ def test_text_measures_and_rules(spark, documents, no_documents):
     other = quality_rules.apply_rules(measured, rules, list(rules)[::-1])
     passed = [{r.doc_id for r in d.where("broken_rule IS NULL").select("doc_id").collect()} for d in (one, other)]
     assert passed[0] == passed[1] and 0 < len(passed[0]) < docs.count()
+    assert one.exceptAll(other).count() == 0  # the rule named does not depend on the order either
     assert sorted(quality_rules.measured_order(measured, rules)) == sorted(rules)
     assert quality_rules.apply_rules(quality_rules.text_measures(no_documents), rules).count() == 0
 
