@@ -186,5 +186,6 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
             T.StructField("near_next", T.DoubleType()),
         ]
     )
-    parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if parts is None:  # as the input grows, its files are read in more partitions
+        parts = 2 * max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * docs.rdd.getNumPartitions())
     return _in_order(docs, parts).mapInArrow(report, schema)

@@ -44,8 +44,10 @@ def count_document_tokens(spark: SparkSession, path: str, separator: int, block_
     Documents are numbered from 0 within their file; the separator is not
     counted.  Two separators in a row enclose a document of no tokens.  What
     follows the last separator counts as a document if it has any tokens; half
-    an id at the end of a file is ignored.  A file is read by one task, so files should stay below
-    Spark's limit for binary files (2 GB).
+    an id at the end of a file is ignored.
+
+    A file is read whole by one task, which needs memory for it: write files of
+    some hundred megabytes.  Spark refuses binary files of 2 GB and more.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
     size = block_tokens * TOKEN_BYTES
