@@ -148,6 +148,20 @@ def top_rules_by_lift(
     return basket_df.sparkSession.createDataFrame(rows, schema)
 
 
+def _strongest(rules: DataFrame) -> DataFrame:
+    """Rules without those that lose to one with an item less and at least the same confidence.
+
+    Wherever such a rule applies, the shorter one does too, so it never gives
+    the best confidence.
+    """
+    rules = rules.withColumn("antecedent", F.array_sort("antecedent"))
+    less = rules.select("antecedent", "consequent", "confidence", F.explode("antecedent").alias("item"))
+    less = less.withColumn("part", F.array_except("antecedent", F.array("item")))
+    shorter = rules.select(F.col("antecedent").alias("part"), "consequent", F.col("confidence").alias("enough"))
+    beaten = less.join(shorter, ["part", "consequent"]).where("enough >= confidence").select("antecedent", "consequent")
+    return rules.join(beaten, ["antecedent", "consequent"], "left_anti")
+
+
 def suggestions(
     lines: DataFrame, min_orders: int = 20, min_support: float = 0.001, min_confidence: float = 0.5
 ) -> DataFrame:
@@ -159,7 +173,7 @@ def suggestions(
     """
     in_orders = materialize(baskets(lines))
     model = fit_fp_growth(in_orders, _share(in_orders.count(), min_orders, min_support), min_confidence)
-    rules = materialize(rules_of(model))
+    rules = materialize(_strongest(materialize(rules_of(model))))
     items = in_orders.select(F.explode("products").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
     keyed = rules.select("antecedent", "consequent", F.explode("antecedent").alias("item")).join(items, "item")
     keyed = keyed.groupBy("antecedent", "consequent").agg(F.min_by("item", F.struct("orders", "item")).alias("item"))
