@@ -160,28 +160,33 @@ def _turns(audits: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("number", pa.int32()), ("role", pa.string())])))
 
 
+def _texts(conversations: DataFrame) -> DataFrame:
+    """Turns with their ``role`` and ``text``, NULLs being one space, and a ``digest`` of both."""
+    turns = conversations.select("conv_id", "turn", *(F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")))
+    both = F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text")
+    return turns.withColumn("digest", F.unhex(F.md5(both.cast("binary"))))
+
+
 def marked_turns(conversations: DataFrame) -> DataFrame:
-    """Every turn with its ``number`` in its conversation (from 1), its first ``fault`` and its mark for the repair.
+    """Every turn, without its text, with its ``number`` in its conversation (from 1), its first ``fault`` and its mark.
 
-    Turns are ordered by ``turn``, missing ones first, then by role and text.
-    A NULL role or text counts as one space.  Faults are ``blank`` (nothing but
-    white space), ``duplicate`` (role and text of an earlier turn) and
-    ``truncated`` (no full stop, exclamation or question mark at the end).
+    Turns are ordered by ``turn``, missing ones first, then by role and by the
+    beginning of the text.  A NULL role or text counts as one space.  Faults
+    are ``blank`` (nothing but white space), ``duplicate`` (role and text of an
+    earlier turn) and ``truncated`` (no full stop, exclamation or question mark
+    at the end).  Only digests of the texts are sorted and sent around.
     """
-    turns = conversations.select("conv_id", "turn", *(F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    alike = Window.partitionBy("conv_id", "role", "text").orderBy(F.asc_nulls_first("turn"))
     written = F.rtrim("text", F.lit(WHITE_SPACE))
-    fault = (
-        F.when(written == "", "blank")
-        .when(F.row_number().over(alike) > 1, "duplicate")
-        .when(~F.right(written, F.lit(1)).isin(".", "!", "?"), "truncated")
-    )
+    end = F.when(written == "", "blank").when(~F.right(written, F.lit(1)).isin(".", "!", "?"), "truncated")
+    turns = _texts(conversations).select("conv_id", "turn", "role", F.left("text", F.lit(16)).alias("begins"), "digest", end.alias("end"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "begins", "digest")
+    alike = Window.partitionBy("conv_id", "digest").orderBy(F.asc_nulls_first("turn"))
+    fault = F.when(F.col("end") == "blank", "blank").when(F.row_number().over(alike) > 1, "duplicate").otherwise(F.col("end"))
     initial = F.substring("role", 1, 1)
     mark = F.when(initial.isin("s", "u", "a"), initial).otherwise("x")
     mark = F.when(F.col("fault").isin("blank", "duplicate"), "d").when(F.col("fault") == "truncated", F.upper(mark)).otherwise(mark)
     return turns.withColumn("fault", fault).select(
-        "*",
+        "conv_id", "turn", "role", "digest", "fault",
         mark.alias("mark"),
         F.row_number().over(in_order).alias("number"),
         F.concat(F.lag(initial).over(in_order), initial).alias("follows"),
@@ -209,15 +214,19 @@ def repair_plans(turns: DataFrame) -> DataFrame:
     return plans.select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "plan.cost", "plan.audit")
 
 
-def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
-    """``(conv_id, position, role, text)``: the turns of ``marked_turns`` after the edits of ``repair_plans``.
+def repaired_turns(conversations: DataFrame, turns: DataFrame, plans: DataFrame) -> DataFrame:
+    """``(conv_id, position, role, text)``: the conversations after the edits of ``repair_plans``.
 
-    Turns keep their texts; inserted ones have none.  A conversation of which
-    nothing remains has no rows.  Texts are joined with their edits turn by
-    turn, so a long conversation is spread over many tasks.
+    ``turns`` are the ``marked_turns`` that the plans were made for.  Turns keep
+    their texts; inserted ones have none.  A conversation of which nothing
+    remains has no rows.  Texts are joined with their edits turn by turn, so a
+    long conversation is spread over many tasks.
     """
     remaining = F.arrow_udf(_turns, "array<struct<number: int, role: string>>")("audit")
     edited = plans.select("conv_id", F.posexplode(remaining).alias("position", "to"))
     edited = edited.select("conv_id", "position", F.col("to.number").alias("number"), F.col("to.role").alias("new_role"))
-    joined = edited.join(turns.select("conv_id", "number", "role", "text"), ["conv_id", "number"], "left")
+    edited = edited.join(turns.select("conv_id", "number", "role", "digest"), ["conv_id", "number"], "left")
+    # of turns with equal role and text only one remains, so any of their texts will do
+    texts = _texts(conversations).select("conv_id", "digest", "text").dropDuplicates(["conv_id", "digest"])
+    joined = edited.join(texts, ["conv_id", "digest"], "left")
     return joined.select("conv_id", "position", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))

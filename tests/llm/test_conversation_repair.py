@@ -93,7 +93,7 @@ def test_reports_and_repaired_turns(spark, conversations):
     turns = marked_turns(table)
     plans = repair_plans(turns)
     repaired = {}
-    for row in repaired_turns(turns, plans).orderBy("conv_id", "position").collect():
+    for row in repaired_turns(table, turns, plans).orderBy("conv_id", "position").collect():
         repaired.setdefault(row.conv_id, []).append((row.role, row.text))
     found = {row.conv_id: tuple(row)[1:] for row in plans.collect()}
     for conv in range(150):
@@ -106,5 +106,6 @@ def test_a_long_conversation_and_an_empty_table(spark):
     turns = marked_turns(spark.createDataFrame(rows, SCHEMA))
     plan = repair_plans(turns).first()
     assert len(plan.audit) >= 20_000 and plan.gaps == 0 and plan.cost == 2 * sum(e in "IR" for e in plan.audit) + 3 * plan.audit.count("D")
-    empty = marked_turns(spark.createDataFrame([], SCHEMA))
-    assert repair_plans(empty).count() == 0 == repaired_turns(empty, repair_plans(empty)).count()
+    none = spark.createDataFrame([], SCHEMA)
+    empty = marked_turns(none)
+    assert repair_plans(empty).count() == 0 == repaired_turns(none, empty, repair_plans(empty)).count()
