@@ -248,14 +248,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signatures = materialize(_signatures(docs, width, percent))
     classes = signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
-    # Sets with the same prefix and size: looked up once, under a common number.
-    nodes = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), "prefix", F.struct(*PARITIES).alias("parities"))
-    nodes = nodes.dropDuplicates(["node"]).withColumn("group", F.xxhash64("prefix", "n"))
+    # Sets with the same prefix and size: looked up once, under a common number.  Only leaders keep their prefix.
+    nodes = signatures.where("n_shingles > 0").select(
+        "node", F.col("n_shingles").alias("n"), F.struct(*PARITIES).alias("parities"), F.xxhash64("prefix", "n_shingles").alias("group")
+    )
+    nodes = nodes.dropDuplicates(["node"])
     groups = nodes.groupBy("group").agg(F.min("node").alias("leader"), (F.count(F.lit(1)) == 1).alias("alone"))
-    members = nodes.join(groups, "group").withColumn("prefix", F.when(F.col("node") == F.col("leader"), F.col("prefix")))
-    members = materialize(members.select("group", "leader", "alone", "node", "n", "prefix", "parities"))
-    leading = members.where("node = leader").select("group", "n", "prefix", F.when(F.col("alone"), F.col("parities")).alias("parities"))
-    listed = leading.select("group", "n", "parities", F.posexplode("prefix").alias("place", "shingle"))
+    members = materialize(nodes.join(groups, "group").select("group", "leader", "alone", "node", "n", "parities"))
+    leading = members.where("node = leader").select("node", "group", "n", F.when(F.col("alone"), F.col("parities")).alias("parities"))
+    leading = materialize(signatures.select("node", "prefix").join(leading, "node").dropDuplicates(["node"]).select("group", "n", "prefix", "parities"))
+    listed = leading.select("group", F.posexplode("prefix").alias("place", "shingle"))
 
     # Of the prefix shingles, those of two groups or more.  If one is the first that two sets share, their
     # overlap consists of shared shingles from its place on.  The prefix that ends first in the order shares
@@ -264,7 +266,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = F.count(F.lit(1)).over(Window.partitionBy("group").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0))
     reach = F.ceil(F.lit(percent) * F.col("n") / 100) - 1 + shared  # behind the prefix, and shared within it
     left = (F.col("n") - F.col("place")).cast("long")  # shingles of the set from this place on
-    postings = materialize(listed.join(common, "shingle").select("shingle", "group", "n", "parities", reach.alias("reach"), left.alias("left")))
+    met = listed.join(common, "shingle").join(leading.select("group", "n", "parities"), "group")
+    postings = materialize(met.select("shingle", "group", "n", "parities", reach.alias("reach"), left.alias("left")))
 
     def close(a: str, b: str) -> Column:
         """Whether two sets can be similar enough if their first common shingle is that of the postings ``a`` and ``b``."""
