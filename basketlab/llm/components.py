@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.workspace import materialize
+from basketlab.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smaller ones, at the smallest node around it, until the links form
     stars.  The number of passes grows with the logarithm of the longest
     path.  Links are never gathered in one place, and each pass continues
-    from a checkpoint.
+    from a stored table.
     """
-    links = materialize(_ordered(links))
+    links = stored(_ordered(links))
     state = None
     while True:
         links = _ordered(_rewired(links, larger=True))
-        links = materialize(_ordered(_rewired(links, larger=False)))
+        links = stored(_ordered(_rewired(links, larger=False)))
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now[0] == 0 or now == state:
             break

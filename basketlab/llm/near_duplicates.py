@@ -44,9 +44,9 @@ from pyspark.sql.window import Window
 
 from basketlab.llm.components import connected_components
 from basketlab.llm.row_ids import unique_ids
+from basketlab.llm.stored import stored
 from basketlab.llm.text_arrays import LOWER, WHITE, mix, pieces, span_hashes, word_spans
 from basketlab.operators.joins import join_checked
-from basketlab.workspace import materialize
 
 SKETCH_BITS = 21  # 8 MB of counts
 FAN_IN = 16  # tables of counts added up by one task
@@ -183,7 +183,7 @@ def _sets(docs: DataFrame, signatures: DataFrame, nodes: DataFrame, width: int)
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("n"), pa.array(own, pa.binary())], ["node", "n", "hashes"])
 
     of = signatures.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    found = join_checked(docs.select("doc_id", "text"), materialize(of), "doc_id", max_rows=SMALL_SIDE_ROWS)
+    found = join_checked(docs.select("doc_id", "text"), stored(of), "doc_id", max_rows=SMALL_SIDE_ROWS)
     return found.select("node", "n", "text").mapInArrow(distinct_sorted, "node binary, n long, hashes binary")
 
 
@@ -221,9 +221,9 @@ def _close_prefixes(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataF
 
 def _linked(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
-    pairs = materialize(pairs)
+    pairs = stored(pairs)
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = materialize(_sets(docs, signatures, nodes, width))
+    sets = stored(_sets(docs, signatures, nodes, width))
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("hashes").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("hashes").alias("set_b"))
     compared = pairs.join(left, "a").join(right, "b")
@@ -245,7 +245,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     other than ``doc_id`` and ``text`` are not read.
     """
     docs, original = unique_ids(docs.select("doc_id", "text"))
-    signatures = materialize(_signatures(docs, width, percent))
+    signatures = stored(_signatures(docs, width, percent))
     classes = signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
     # Sets with the same prefix and size: looked up once, under a common number.  Only leaders keep their prefix.
@@ -254,9 +254,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     nodes = nodes.dropDuplicates(["node"])
     groups = nodes.groupBy("group").agg(F.min("node").alias("leader"), (F.count(F.lit(1)) == 1).alias("alone"))
-    members = materialize(nodes.join(groups, "group").select("group", "leader", "alone", "node", "n", "parities"))
+    members = stored(nodes.join(groups, "group").select("group", "leader", "alone", "node", "n", "parities"))
     leading = members.where("node = leader").select("node", "group", "n", F.when(F.col("alone"), F.col("parities")).alias("parities"))
-    leading = materialize(signatures.select("node", "prefix").join(leading, "node").dropDuplicates(["node"]).select("group", "n", "prefix", "parities"))
+    leading = stored(signatures.select("node", "prefix").join(leading, "node").dropDuplicates(["node"]).select("group", "n", "prefix", "parities"))
     listed = leading.select("group", F.posexplode("prefix").alias("place", "shingle"))
 
     # Of the prefix shingles, those of two groups or more.  If one is the first that two sets share, their
@@ -267,7 +267,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     reach = F.ceil(F.lit(percent) * F.col("n") / 100) - 1 + shared  # behind the prefix, and shared within it
     left = (F.col("n") - F.col("place")).cast("long")  # shingles of the set from this place on
     met = listed.join(common, "shingle").join(leading.select("group", "n", "parities"), "group")
-    postings = materialize(met.select("shingle", "group", "n", "parities", reach.alias("reach"), left.alias("left")))
+    postings = stored(met.select("shingle", "group", "n", "parities", reach.alias("reach"), left.alias("left")))
 
     def close(a: str, b: str) -> Column:
         """Whether two sets can be similar enough if their first common shingle is that of the postings ``a`` and ``b``."""
@@ -284,13 +284,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     stars = stars.join(leaders.select(F.col("group").alias("x"), F.col("leader").alias("a")), "x")
     stars = stars.join(leaders.select(F.col("group").alias("y"), F.col("leader").alias("b")), "y").select("a", "b")
     several = members.where("node <> leader").select("group", F.col("node").alias("a"), F.col("leader").alias("b"))
-    found = materialize(_linked(stars.unionByName(several.select("a", "b")), docs, signatures, width, percent))
+    found = stored(_linked(stars.unionByName(several.select("a", "b")), docs, signatures, width, percent))
     near = connected_components(found)
 
     # All other candidates, where two components meet.
     met = postings.select("group").union(several.select("group")).distinct()
     placed = members.select("group", "node", "n", "parities").join(met, "group", "left_semi").join(near, "node", "left")
-    placed = materialize(placed.select("node", "group", "n", "parities", F.coalesce("component", "node").alias("component")))
+    placed = stored(placed.select("node", "group", "n", "parities", F.coalesce("component", "node").alias("component")))
     spread = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = postings.join(spread, "group")
     main = lists.groupBy("shingle").agg(F.min("low").alias("main_low"), F.max("high").alias("main_high"), F.max_by("low", F.col("reach") / F.col("n")).alias("main"))
