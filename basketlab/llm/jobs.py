@@ -134,9 +134,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, symbols and repetition of each document, and whether it passes the quality rules."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    rules = quality_rules.default_rules()
-    order = quality_rules.measured_order(docs, rules)  # from the texts alone, before anything is counted
-    judged = quality_rules.apply_rules(quality_rules.text_measures(docs), rules, order)
+    order = quality_rules.measured_order(docs, quality_rules.default_rules())  # from the texts alone, before anything is counted
+    judged = quality_rules.apply_rules(quality_rules.text_measures(docs), quality_rules.default_rules(F.col("n_words")), order)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judged.select("doc_id", *counts, base_failed.alias("base_failed"), "broken_rule")

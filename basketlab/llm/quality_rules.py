@@ -86,10 +86,10 @@ def _given(value: Column, condition: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), condition)[0]
 
 
-def default_rules() -> dict[str, Column]:
-    """Conditions that mark a text as unfit, each over the ``text`` alone."""
+def default_rules(n_words: Column | None = None) -> dict[str, Column]:
+    """Conditions that mark a text as unfit, each over the ``text`` alone, or with its ``n_words`` where they are known."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    n_words = F.regexp_count(text, F.lit(WORD))
+    n_words = F.regexp_count(text, F.lit(WORD)) if n_words is None else n_words
     word_chars = F.length(text) - _count_of(text, WHITE)
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, WHITE, "")) > 0)
     return {
