@@ -1,21 +1,25 @@
 """Market-basket analysis: order baskets, frequent itemsets and association rules.
 
 Baskets are one grouped aggregate (``collect_set`` combines inside each task,
-so a very large order costs one set per task).  Itemsets and rules come from
-MLlib's parallel FP-growth, which shards the conditional trees by item over
-the executors.  Itemsets are returned sorted so that they compare as sets.
+so a very large order costs one set per task).  Itemsets are mined in chunks of
+baskets (:mod:`basketlab.operators.itemsets`) and returned sorted, so that they
+compare as sets; rules are joins of the itemsets with themselves.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketlab.operators.itemsets import holdings, mine_itemsets, packed_flags
 from basketlab.workspace import materialize
 
 
@@ -25,67 +29,54 @@ def baskets(df: DataFrame, key: str = "order_id", item: str = "product_name", ou
     return grouped.where(F.size(out) > 0)
 
 
-def fit_fp_growth(
-    basket_df: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
-) -> FPGrowthModel:
-    """Fit FP-growth; an itemset is frequent in at least ``ceil(min_support * N)`` baskets.
-
-    The conditional trees are spread over one item group per core of the
-    cluster (``defaultParallelism``): each basket is copied to every group
-    holding one of its items, so more groups than cores only adds copies.
-    """
-    partitions = max(1, basket_df.sparkSession.sparkContext.defaultParallelism)
-    fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions)
-    return fp.fit(basket_df)
+def _mined(basket_df: DataFrame, min_support: float, items: str, min_orders: int = 1) -> tuple[DataFrame, int]:
+    """Itemsets in at least ``min_orders`` and ``ceil(min_support * N)`` baskets, and ``N``, the number of baskets."""
+    kept = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = kept.count()
+        return mine_itemsets(kept, total, max(math.ceil(min_support * total), min_orders, 1), items), total
+    finally:
+        kept.unpersist()
 
 
 def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.001, items: str = "products") -> DataFrame:
     """``(items, freq)`` for every frequent itemset of any size, items sorted."""
-    model = fit_fp_growth(basket_df, min_support, 1.0, items)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+    return _mined(basket_df, min_support, items)[0]
 
 
-def rules_of(model: FPGrowthModel) -> DataFrame:
-    """Rules X -> y of a fitted model with one consequent item.
+def _counted_rules(
+    basket_df: DataFrame, min_support: float, min_confidence: float, items: str = "products", min_orders: int = 1
+) -> DataFrame:
+    """Rules X -> y with one consequent item, and the baskets with X, with y and with both.
 
     ``confidence = freq(X + y) / freq(X)``, ``lift = confidence / (freq(y) / N)``
     and ``support = freq(X + y) / N``; X is returned sorted.
     """
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "confidence",
-        "lift",
-        "support",
+    itemsets, total = _mined(basket_df, min_support, items, min_orders)
+    itemsets = materialize(itemsets)
+    both = itemsets.where(F.size("items") > 1).select("items", F.explode("items").alias("consequent"), F.col("freq").alias("num_orders"))
+    both = both.select(F.array_except("items", F.array("consequent")).alias("antecedent"), "consequent", "num_orders")
+    rules = both.join(itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("having_x")), "antecedent")
+    rules = rules.withColumn("confidence", F.col("num_orders") / F.col("having_x")).where(F.col("confidence") >= min_confidence)
+    single = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("having_y"))
+    return rules.join(F.broadcast(single), "consequent").withColumns(
+        {"lift": F.col("confidence") / (F.col("having_y") / F.lit(total)), "support": F.col("num_orders") / F.lit(total)}
     )
 
 
 def association_rules(
     basket_df: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
 ) -> DataFrame:
-    """Association rules of ``basket_df`` (lazy; see :func:`write_association_rules`)."""
-    return rules_of(fit_fp_growth(basket_df, min_support, min_confidence, items))
+    """Association rules of ``basket_df`` (see :func:`write_association_rules`)."""
+    rules = _counted_rules(basket_df, min_support, min_confidence, items)
+    return rules.select("antecedent", "consequent", "confidence", "lift", "support")
 
 
 def write_association_rules(
     basket_df: DataFrame, path: str, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
 ) -> DataFrame:
-    """Mine the rules once and write them to ``path``; returns the written table.
-
-    Rule generation reads the frequent itemsets twice and the mining reads
-    the baskets after fitting, so both are kept (memory, then disk) until the
-    rules are written, then released.
-    """
-    baskets_kept = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit_fp_growth(baskets_kept, min_support, min_confidence, items)
-        itemsets = model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rules_of(model).write.mode("errorifexists").parquet(path)
-        finally:
-            itemsets.unpersist()
-    finally:
-        baskets_kept.unpersist()
+    """Mine the rules once and write them to ``path``; returns the written table."""
+    association_rules(basket_df, min_support, min_confidence, items).write.mode("errorifexists").parquet(path)
     return basket_df.sparkSession.read.parquet(path)
 
 
@@ -114,12 +105,6 @@ def pair_affinity(basket_df: DataFrame, min_support: float = 0.01, items: str =
     )
 
 
-def _share(total: int, min_orders: int, min_support: float) -> float:
-    """The smallest support that stands for ``min_orders`` baskets and ``min_support``, clear of rounding."""
-    needed = max(math.ceil(min_support * total), min_orders, 1)
-    return min(1.0, (needed - 0.5) / max(total, 1))
-
-
 def top_rules_by_lift(
     basket_df: DataFrame, k: int = 5, min_orders: int = 20, min_support: float = 0.001, min_confidence: float = 0.5, items: str = "products"
 ) -> DataFrame:
@@ -129,37 +114,46 @@ def top_rules_by_lift(
     lifts are compared as fractions of counts and ordered by antecedent, then
     consequent.
     """
-    kept = basket_df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = kept.count()
-        model = fit_fp_growth(kept, _share(total, min_orders, min_support), min_confidence, items)
-        orders = F.round(F.col("support") * total).cast("long")
-        rules = rules_of(model).withColumn("num_orders", orders)
-        having_x = F.round(F.col("num_orders") / F.col("confidence"))
-        having_y = F.round(F.col("confidence") * total / F.col("lift"))
-        # one division of exact whole numbers, so that equal fractions are equal numbers
-        rules = rules.withColumn("_lift", F.col("num_orders") / (having_x * having_y))
-        order = [F.desc("_lift"), F.asc("antecedent"), F.asc("consequent")]
-        top = rules.orderBy(*order).limit(k).collect()
-    finally:
-        kept.unpersist()
+    rules = _counted_rules(basket_df, min_support, min_confidence, items, min_orders)
+    # one division of exact whole numbers, so that equal fractions are equal numbers
+    rules = rules.withColumn("_lift", F.col("num_orders") / (F.col("having_x") * F.col("having_y")))
+    top = rules.orderBy(F.desc("_lift"), F.asc("antecedent"), F.asc("consequent")).limit(k).collect()
     rows = [(i + 1, r.antecedent, r.consequent, r.num_orders, r.confidence, r.lift) for i, r in enumerate(top)]
     schema = "rank int, antecedent array<string>, consequent string, num_orders bigint, confidence double, lift double"
     return basket_df.sparkSession.createDataFrame(rows, schema)
 
 
-def _strongest(rules: DataFrame) -> DataFrame:
-    """Rules without those that lose to one with an item less and at least the same confidence.
+def _best_offers(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
+    """What the rules add to each ``(user_id, products)``, with the highest confidence among the rules that apply.
 
-    Wherever such a rule applies, the shorter one does too, so it never gives
-    the best confidence.
+    The rules, whose number depends on their support only, are sent to every
+    task; each is tried on thousands of baskets at once, the most confident first.
     """
-    rules = rules.withColumn("antecedent", F.array_sort("antecedent"))
-    less = rules.select("antecedent", "consequent", "confidence", F.explode("antecedent").alias("item"))
-    less = less.withColumn("part", F.array_except("antecedent", F.array("item")))
-    shorter = rules.select(F.col("antecedent").alias("part"), "consequent", F.col("confidence").alias("enough"))
-    beaten = less.join(shorter, ["part", "consequent"]).where("enough >= confidence").select("antecedent", "consequent")
-    return rules.join(beaten, ["antecedent", "consequent"], "left_anti")
+    found = rules.select("antecedent", "consequent", "confidence", "lift").orderBy(F.desc("confidence")).toPandas()
+    names = pa.array(sorted({*found["consequent"], *chain.from_iterable(found["antecedent"])}), pa.string())
+    code = {name: i for i, name in enumerate(names.to_pylist())}
+    needed = [np.array([code[item] for item in items]) for items in found["antecedent"]]
+    added = found["consequent"].map(code).to_numpy(np.int64)
+    sent = basket_df.sparkSession.sparkContext.broadcast((names, needed, added, found["confidence"].to_numpy(), found["lift"].to_numpy()))
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, needed, added, confidence, lift = sent.value
+        for batch in batches:
+            has = holdings(batch["products"], names)
+            has, lacks = packed_flags(has), packed_flags(~has)  # an offer counts as had
+            users, used = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for rule, (items, item) in enumerate(zip(needed, added)):
+                applies = np.bitwise_and.reduce(has[items]) & lacks[item]
+                if applies.any():
+                    lacks[item] &= ~applies
+                    users.append(np.flatnonzero(np.unpackbits(applies.view(np.uint8))))
+                    used.append(np.full(len(users[-1]), rule))
+            user, rule = np.concatenate(users), np.concatenate(used)
+            columns = [batch["user_id"].take(pa.array(user)), names.take(pa.array(added[rule])), pa.array(confidence[rule]), pa.array(lift[rule])]
+            yield pa.RecordBatch.from_arrays(columns, ["user_id", "product_name", "confidence", "lift"])
+
+    spread = basket_df.select("user_id", "products").repartition(basket_df.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(offer, "user_id bigint, product_name string, confidence double, lift double")
 
 
 def suggestions(
@@ -168,22 +162,11 @@ def suggestions(
     """Products that the basket rules add to each customer's latest order, most confident first.
 
     A rule applies if the order has all of its antecedent and lacks its
-    consequent.  Rules are looked up by the rarest item of their antecedent,
-    so an order meets few that do not apply.
+    consequent.
     """
     in_orders = materialize(baskets(lines))
-    model = fit_fp_growth(in_orders, _share(in_orders.count(), min_orders, min_support), min_confidence)
-    rules = materialize(_strongest(materialize(rules_of(model))))
-    items = in_orders.select(F.explode("products").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
-    keyed = rules.select("antecedent", "consequent", F.explode("antecedent").alias("item")).join(items, "item")
-    keyed = keyed.groupBy("antecedent", "consequent").agg(F.min_by("item", F.struct("orders", "item")).alias("item"))
-    rules = rules.join(keyed, ["antecedent", "consequent"])
-
+    rules = _counted_rules(in_orders, min_support, min_confidence, min_orders=min_orders)
     latest = lines.groupBy("user_id").agg(F.max(F.struct("order_number", "order_id")).alias("latest"))
     latest = latest.select("user_id", F.col("latest.order_id").alias("order_id")).join(in_orders, "order_id")
-    met = latest.select("user_id", "products", F.explode("products").alias("item")).join(rules, "item")
-    applies = (F.size(F.array_except("antecedent", "products")) == 0) & ~F.array_contains("products", F.col("consequent"))
-    best = met.where(applies).groupBy("user_id", F.col("consequent").alias("product_name"))
-    best = best.agg(F.max(F.struct("confidence", "lift")).alias("best")).select("user_id", "product_name", "best.*")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("confidence"), "product_name"))
-    return best.select("user_id", rank.alias("rank"), "product_name", "confidence", "lift")
+    return _best_offers(latest, rules).select("user_id", rank.alias("rank"), "product_name", "confidence", "lift")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
-from basketlab.operators.baskets import suggestions
+from basketlab.operators import itemsets
+from basketlab.operators.baskets import frequent_itemsets, suggestions
 
 
 def _expected(orders, min_orders, min_confidence):
@@ -38,3 +40,14 @@ def test_suggestions_equal_all_rules_applied(spark):
     expected = _expected(orders, 2, 0.5)
     assert expected and len(found) == len(expected)
     assert {(r.user_id, r.rank, r.product_name, round(r.confidence, 9), round(r.lift, 9)) for r in found} == expected
+
+
+def test_itemsets_of_many_chunks_equal_all_sets_counted(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "LEAST_CHUNK", 60)
+    monkeypatch.setattr(itemsets, "CHUNK_CELLS", 1)
+    rng = random.Random(3)
+    baskets = [sorted(rng.sample("abcdefgh", rng.choice([1, 2, 3, 5]))) for _ in range(500)]
+    found = frequent_itemsets(spark.createDataFrame(list(enumerate(baskets)), "order_id long, products array<string>"), 0.05).collect()
+    counted = {s: sum(set(s) <= set(b) for b in baskets) for k in range(1, 6) for s in combinations("abcdefgh", k)}
+    assert len(found) == len({tuple(r["items"]) for r in found})
+    assert {tuple(r["items"]): r.freq for r in found} == {s: n for s, n in counted.items() if n >= 25}
