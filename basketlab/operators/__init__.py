@@ -4,7 +4,7 @@
 * ``reports``     -- grouped counts, reorder rates, ranked lists
 * ``profiling``   -- summaries, frequencies, quantiles, outliers, histograms, correlations
 * ``sampling``    -- keyed samples, splits, class balancing, permutations, class weights
-* ``baskets``     -- order baskets, FP-growth itemsets and rules
+* ``baskets``     -- order baskets, frequent itemsets and rules
 * ``features``    -- category index, one-hot codes, row normalisation
 * ``evaluation``  -- ROC curve, AUC, class-weighted metrics
 * ``models``      -- classifier pipelines, tuning, explanation, exact logistic fit
