@@ -161,6 +161,22 @@ def test_recommendations_beat_popularity_and_do_not_see_the_latest_order(spark,
     assert C.purchases_before(swapped, C.LATEST).exceptAll(before).count() == 0
 
 
+def test_new_products_are_the_most_liked_of_those_never_bought(spark):
+    rng = random.Random(3)  # made-up purchases; customer 0 has every product, customer 1 all but two
+    bought = {u: {p for p in range(1, 16) if u == 0 or (u == 1 and p > 2) or rng.random() < 0.3} | {u % 15 + 1} for u in range(40)}
+    rows = [(u, p, rng.randrange(1, 5)) for u, own in bought.items() for p in own]
+    purchases = spark.createDataFrame(rows, "user_id long, product_id int, times long")
+    model = C.fit_preferences(purchases)
+    products = {r.id: r.features for r in model.itemFactors.collect()}
+    expected = []
+    for r in model.userFactors.collect():
+        liking = {p: sum(a * b for a, b in zip(r.features, f)) for p, f in products.items() if p not in bought[r.id]}
+        expected += [(r.id, i + 1, p) for i, p in enumerate(sorted(liking, key=liking.get, reverse=True)[:4])]
+    found = C.new_products(purchases, model, 4)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert "Join Cross" not in found._jdf.queryExecution().toString()  # no table of customers times products
+
+
 # ---------------------------------------------------------------- drift and events
 
 
