@@ -104,7 +104,8 @@ def mine_itemsets(basket_df: DataFrame, total: int, least: int, items: str = "pr
     frequent items and the sets to count are brought to the driver.
     """
     single = basket_df.select(F.explode(items).alias("item")).groupBy("item").count().where(F.col("count") >= least)
-    names = sorted(row["item"] for row in single.collect())
+    # the rarest first: sets are grown within the baskets of their first item, which are then few
+    names = [row["item"] for row in sorted(single.collect(), key=lambda row: (row["count"], row["item"]))]
     if not names:
         return basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     chunks = -(-total // max(LEAST_CHUNK, CHUNK_CELLS // len(names)))
@@ -128,4 +129,4 @@ def mine_itemsets(basket_df: DataFrame, total: int, least: int, items: str = "pr
         wanted = {np.array(s, _CODE).tobytes(): np.array(e, _CODE).tobytes() for s, e in zip(ends["start"].to_pylist(), ends["ends"].to_pylist())}
         found = counted(basket_df.sparkSession.sparkContext.broadcast(wanted)).groupBy("codes").agg(F.sum("freq").alias("freq"))
         found = found.where(F.col("freq") >= least)
-    return found.select(F.transform("codes", lambda code: F.get(F.lit(names), code)).alias("items"), "freq")
+    return found.select(F.array_sort(F.transform("codes", lambda code: F.get(F.lit(names), code))).alias("items"), "freq")
