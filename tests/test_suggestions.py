@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+
 from basketlab.operators import itemsets
 from basketlab.operators.baskets import frequent_itemsets, suggestions
 
@@ -51,3 +53,10 @@ def test_itemsets_of_many_chunks_equal_all_sets_counted(spark, monkeypatch):
     counted = {s: sum(set(s) <= set(b) for b in baskets) for k in range(1, 6) for s in combinations("abcdefgh", k)}
     assert len(found) == len({tuple(r["items"]) for r in found})
     assert {tuple(r["items"]): r.freq for r in found} == {s: n for s, n in counted.items() if n >= 25}
+
+
+def test_given_sets_have_the_counts_of_frequent_ones():
+    has = np.random.default_rng(1).random((9, 500)) < 0.4
+    frequent = itemsets._frequent_sets(has, 12)
+    given = itemsets._given_sets(has, frequent["codes"].to_pylist())
+    assert len(frequent) > 100 and given["freq"].equals(frequent["freq"])
