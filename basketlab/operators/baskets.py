@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketlab.operators.itemsets import holdings, mine_itemsets, packed_flags
+from basketlab.operators.itemsets import CHUNK_CELLS, holdings, mine_itemsets, packed_flags
 from basketlab.workspace import materialize
 
 
@@ -123,11 +123,27 @@ def top_rules_by_lift(
     return basket_df.sparkSession.createDataFrame(rows, schema)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of at least ``rows`` rows, the last one excepted.
+
+    Trying a rule costs about as much for one batch as for many joined ones.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def _best_offers(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
     """What the rules add to each ``(user_id, products)``, with the highest confidence among the rules that apply.
 
     The rules, whose number depends on their support only, are sent to every
-    task; each is tried on thousands of baskets at once, the most confident first.
+    task; each is tried on many baskets at once, the most confident first.
     """
     found = rules.select("antecedent", "consequent", "confidence", "lift").orderBy(F.desc("confidence")).toPandas()
     names = pa.array(sorted({*found["consequent"], *chain.from_iterable(found["antecedent"])}), pa.string())
@@ -138,8 +154,8 @@ def _best_offers(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, needed, added, confidence, lift = sent.value
-        for batch in batches:
-            has = holdings(batch["products"], names)
+        for table in _gathered(batches, CHUNK_CELLS // max(1, len(names))):
+            has = holdings(table["products"].combine_chunks(), names)
             has, lacks = packed_flags(has), packed_flags(~has)  # an offer counts as had
             users, used = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for rule, (items, item) in enumerate(zip(needed, added)):
@@ -149,7 +165,7 @@ def _best_offers(basket_df: DataFrame, rules: DataFrame) -> DataFrame:
                     users.append(np.flatnonzero(np.unpackbits(applies.view(np.uint8))))
                     used.append(np.full(len(users[-1]), rule))
             user, rule = np.concatenate(users), np.concatenate(used)
-            columns = [batch["user_id"].take(pa.array(user)), names.take(pa.array(added[rule])), pa.array(confidence[rule]), pa.array(lift[rule])]
+            columns = [table["user_id"].combine_chunks().take(pa.array(user)), names.take(pa.array(added[rule])), pa.array(confidence[rule]), pa.array(lift[rule])]
             yield pa.RecordBatch.from_arrays(columns, ["user_id", "product_name", "confidence", "lift"])
 
     spread = basket_df.select("user_id", "products").repartition(basket_df.sparkSession.sparkContext.defaultParallelism)
@@ -166,7 +182,8 @@ def suggestions(
     """
     in_orders = materialize(baskets(lines))
     rules = _counted_rules(in_orders, min_support, min_confidence, min_orders=min_orders)
-    latest = lines.groupBy("user_id").agg(F.max(F.struct("order_number", "order_id")).alias("latest"))
+    orders = lines.groupBy("user_id", "order_number").agg(F.max("order_id").alias("order_id"))
+    latest = orders.groupBy("user_id").agg(F.max(F.struct("order_number", "order_id")).alias("latest"))
     latest = latest.select("user_id", F.col("latest.order_id").alias("order_id")).join(in_orders, "order_id")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("confidence"), "product_name"))
     return _best_offers(latest, rules).select("user_id", rank.alias("rank"), "product_name", "confidence", "lift")

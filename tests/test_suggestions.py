@@ -6,9 +6,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from basketlab.operators import itemsets
-from basketlab.operators.baskets import frequent_itemsets, suggestions
+from basketlab.operators.baskets import _gathered, frequent_itemsets, suggestions
 
 
 def _expected(orders, min_orders, min_confidence):
@@ -60,3 +61,9 @@ def test_given_sets_have_the_counts_of_frequent_ones():
     frequent = itemsets._frequent_sets(has, 12)
     given = itemsets._given_sets(has, frequent["codes"].to_pylist())
     assert len(frequent) > 100 and given["freq"].equals(frequent["freq"])
+
+
+def test_baskets_of_small_batches_are_gathered_before_rules_are_tried():
+    batches = [pa.record_batch({"user_id": ids}) for ids in ([1, 2], [3], [4])]
+    assert [table["user_id"].to_pylist() for table in _gathered(iter(batches), 3)] == [[1, 2, 3], [4]]
+    assert list(_gathered(iter([]), 3)) == []
