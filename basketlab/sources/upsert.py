@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.sources.order_lines import ALL_COLUMNS, ORDER_LINES_SCHEMA
+from basketlab.workspace import write_partitioned
 
 KEY = ["order_id", "add_to_cart_order"]
 PERIOD = "landed"
@@ -36,7 +37,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order_by: str = "rec
 def merge_lines(batch: DataFrame, path: str, unit: str = "week") -> None:
     """Merge landed lines into the table at ``path``; any number of landing periods at once."""
     period = F.to_date(F.date_trunc(unit, "received_at"))
-    batch.select(*ALL_COLUMNS, period.alias(PERIOD)).write.mode("append").partitionBy(PERIOD).parquet(path)
+    write_partitioned(batch.select(*ALL_COLUMNS, period.alias(PERIOD)), path, PERIOD, mode="append")
 
 
 def current_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from basketlab.plans import stages as P
 from basketlab.sources.order_lines import split_quarantine
+from basketlab.workspace import OPEN_FILES, write_partitioned
 from tests.oracle import assert_matches
 
 CASES = [
@@ -105,3 +106,20 @@ def test_csv_ingest_quarantines_unreadable_fields(spark, scratch_dir):
     assert len(good) == 1 and good[0].product_name == " spiced tea " and good[0].days_since_prior_order == 7.5
     assert good[0].received_at.microsecond == 1
     assert sorted((r.order_id, r.failed_field) for r in quarantine.collect()) == [(8, "order_dow"), (9, "add_to_cart_order")]
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark, scratch_dir):
+    seen = []
+
+    class Rows:
+        """Stands for a table and notes the setting under which it is written."""
+
+        sparkSession = spark
+        write = property(lambda self: seen.append(spark.conf.get(setting)) or table.write)
+
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    table = spark.range(1000).selectExpr("id", f"id % {2 * OPEN_FILES} AS part")  # more values than open files
+    write_partitioned(Rows(), f"{scratch_dir}/table", "part", mode="errorifexists")
+    assert seen == [str(OPEN_FILES)] and spark.conf.get(setting) == before
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/table").collect())) == sorted(map(tuple, table.collect()))
